@@ -46,7 +46,7 @@ def reference_sql(name: str) -> str:
     if not deps:
         return body(name)
     ctes = ",\n".join(f"{d} AS (\n{body(d)}\n)" for d in deps)
-    return f"WITH {ctes}\n{body(name)}"
+    return f"WITH {ctes}\nSELECT * FROM (\n{body(name)}\n)"
 
 
 def reference_queries() -> dict[str, str]:
