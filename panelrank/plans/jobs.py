@@ -174,3 +174,61 @@ def etf_scoring_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     from panelrank.session import fresh_dir
 
     return run_scoring(spark, folder, TableStore(spark, fresh_dir(spark, "etf_scoring")))
+
+
+def run_watermark_load(
+    spark: SparkSession,
+    candidates: DataFrame,
+    store: TableStore,
+    table: str,
+    as_of,
+    years: int = 3,
+    through_batch: int | None = None,
+) -> int:
+    """Apply the landing runs not yet applied to a stored table; returns rows appended.
+
+    ``candidates`` are valid rows of listed codes with ``batch_no`` and
+    ``arrival_id`` (see :func:`panelrank.plans.loads.landing_candidates`).  The
+    table keeps a progress table ``<table>_progress`` with the last run applied,
+    so a restart resumes at the next run.  Pending runs are applied together, in
+    order, seeded with the stored table's watermark; rerunning a finished run adds
+    nothing because its rows are never dated after the watermark.
+    """
+    from panelrank.operators.loads import replay_runs
+
+    shared_dir(spark)
+    progress_name = f"{table}_progress"
+    done = 0
+    if store.exists(progress_name):
+        done = store.read(progress_name).agg(F.max("batch_no")).first()[0] or 0
+    pending = candidates.where(F.col("batch_no") > F.lit(done))
+    if through_batch is not None:
+        pending = pending.where(F.col("batch_no") <= F.lit(through_batch))
+    last_run = pending.agg(F.max("batch_no")).first()[0]
+    if last_run is None:
+        return 0
+    seed = store.read(table).agg(F.max("trade_date")).first()[0] if store.exists(table) else None
+    added = replay_runs(pending, as_of, years, seed_watermark=seed).drop("arrival_id").checkpoint()
+    n = added.count()
+    if n:
+        store.append(table, added)
+    progress = spark.createDataFrame([(int(last_run), int(n))], "batch_no long, rows_added long")
+    store.append(progress_name, progress)
+    return n
+
+
+def append_new_stock_rows(spark: SparkSession, batch: DataFrame, store: TableStore, table: str = "stock_daily") -> int:
+    """Append a batch of stock bars, skipping keys the stored table already has.
+
+    The batch is materialised before the append, so the count does not re-read
+    the table it just grew; a rerun after success or after a stop adds nothing.
+    """
+    from panelrank.operators.loads import new_rows
+
+    shared_dir(spark)
+    fresh = new_rows(batch, store.read(table)) if store.exists(table) else batch
+    fresh = fresh.checkpoint()
+    n = fresh.count()
+    if n:
+        store.append(table, fresh)
+    return n
