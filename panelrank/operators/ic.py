@@ -143,7 +143,8 @@ def rolling_ic(
     names = list(factor_cols) if factor_cols is not None else factor_names(factors, label)
     keep = names if keep_factors else []
     if method == "series":
-        source = factors.select(*KEY, *dict.fromkeys([*names, "prev_return", *([label] if label in factors.columns else [])]))
+        extra = [label] if label in factors.columns else ["prev_return"]
+        source = factors.select(*KEY, *dict.fromkeys([*names, *extra]))
         fields = [source.schema[c] for c in [*KEY, *keep]]
         fields += [StructField(f + IC_SUFFIX, DoubleType()) for f in names]
         _ship_by_value()

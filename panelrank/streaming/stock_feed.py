@@ -151,5 +151,5 @@ def batch_equivalent(feed: DataFrame, marks: DataFrame, as_of) -> DataFrame:
     """
     rows = eligible_rows(feed, marks, as_of)
     earlier = Window.partitionBy("ts_code").orderBy("arrival_id").rowsBetween(Window.unboundedPreceding, -1)
-    mark = F.greatest(F.col("_mark0"), F.max("trade_date").over(earlier))
-    return rows.where(F.col("trade_date") > mark).select(*OUTPUT_COLUMNS)
+    marked = rows.withColumn("_mark", F.greatest(F.col("_mark0"), F.max("trade_date").over(earlier)))
+    return marked.where(F.col("trade_date") > F.col("_mark")).select(*OUTPUT_COLUMNS)
