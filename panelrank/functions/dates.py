@@ -48,3 +48,14 @@ def as_date(value) -> Column:
     if isinstance(value, Column):
         return value
     return F.lit(str(value)).cast("date")
+
+
+def date_bounds(day: Column | str, years: int = 3, days: int = 365) -> dict[str, Column]:
+    """Vendor-format (``yyyyMMdd``) bounds around ``day``: the next day, ``years``
+    calendar years back and ``days`` days back."""
+    d = _col(day)
+    return {
+        "next_day": F.date_format(F.date_add(d, 1), "yyyyMMdd"),
+        "years_back": F.date_format(years_back(d, years), "yyyyMMdd"),
+        "days_back": F.date_format(F.date_sub(d, days), "yyyyMMdd"),
+    }

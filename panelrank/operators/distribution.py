@@ -456,17 +456,31 @@ def shapiro_wilk(values: DataFrame, by: Sequence[str] = (), max_n: int = 5000) -
     n = F.col("_n").cast("double")
     ranked = data.withColumns({"_i": F.row_number().over(ordered), "_n": F.count(F.lit(1)).over(group)})
     ranked = ranked.withColumn("_m", norm_ppf((F.col("_i") - F.lit(0.375)) / (n + F.lit(0.25))))
-    ranked = ranked.withColumn("_mm", F.sum(F.col("_m") * F.col("_m")).over(group))
-    u = F.lit(1.0) / F.sqrt(n)
-    mn = norm_ppf((n - F.lit(0.375)) / (n + F.lit(0.25)))
-    mn1 = norm_ppf((n - F.lit(1.375)) / (n + F.lit(0.25)))
-    an = mn / F.sqrt(F.col("_mm")) + _poly(u, _SW_AN)
-    an1 = mn1 / F.sqrt(F.col("_mm")) + _poly(u, _SW_AN1)
-    phi_big = (F.col("_mm") - 2 * mn * mn - 2 * mn1 * mn1) / (F.lit(1.0) - 2 * an * an - 2 * an1 * an1)
-    phi_small = (F.col("_mm") - 2 * mn * mn) / (F.lit(1.0) - 2 * an * an)
+    # Per-group constants, each computed once as a column so the expression tree stays small.
+    ranked = ranked.withColumns(
+        {
+            "_mm": F.sum(F.col("_m") * F.col("_m")).over(group),
+            "_mn": norm_ppf((n - F.lit(0.375)) / (n + F.lit(0.25))),
+            "_mn1": norm_ppf((n - F.lit(1.375)) / (n + F.lit(0.25))),
+            "_u": F.lit(1.0) / F.sqrt(n),
+        }
+    )
+    ranked = ranked.withColumns(
+        {
+            "_an": F.col("_mn") / F.sqrt(F.col("_mm")) + _poly(F.col("_u"), _SW_AN),
+            "_an1": F.col("_mn1") / F.sqrt(F.col("_mm")) + _poly(F.col("_u"), _SW_AN1),
+        }
+    )
+    an, an1, mn, mn1, mm = F.col("_an"), F.col("_an1"), F.col("_mn"), F.col("_mn1"), F.col("_mm")
+    ranked = ranked.withColumns(
+        {
+            "_phi_big": (mm - 2 * mn * mn - 2 * mn1 * mn1) / (F.lit(1.0) - 2 * an * an - 2 * an1 * an1),
+            "_phi_small": (mm - 2 * mn * mn) / (F.lit(1.0) - 2 * an * an),
+        }
+    )
     i, nn = F.col("_i"), F.col("_n")
-    inner_big = F.col("_m") / F.sqrt(phi_big)
-    inner_small = F.col("_m") / F.sqrt(phi_small)
+    inner_big = F.col("_m") / F.sqrt(F.col("_phi_big"))
+    inner_small = F.col("_m") / F.sqrt(F.col("_phi_small"))
     weight = (
         F.when(nn == 3, F.when(i == 1, -F.sqrt(F.lit(0.5))).when(i == 3, F.sqrt(F.lit(0.5))).otherwise(F.lit(0.0)))
         .when(nn <= 5, F.when(i == nn, an).when(i == 1, -an).otherwise(inner_small))
@@ -483,13 +497,12 @@ def shapiro_wilk(values: DataFrame, by: Sequence[str] = (), max_n: int = 5000) -
     w = F.least(F.try_divide(F.col("_num") * F.col("_num"), F.col("_ss")), F.lit(1.0))
     with_w = agg.withColumn("w", F.when((F.col("n") >= 3) & (F.col("n") <= max_n), w))
     nd = F.col("n").cast("double")
-    w1 = F.log(F.lit(1.0) - F.col("w"))
-    gamma = _poly(nd, _SW_SMALL_GAMMA)
+    with_w = with_w.withColumns({"_w1": F.log(F.lit(1.0) - F.col("w")), "_gamma": _poly(nd, _SW_SMALL_GAMMA), "_ln_n": F.log(nd)})
+    w1, gamma, ln_n = F.col("_w1"), F.col("_gamma"), F.col("_ln_n")
     small_y = -F.log(gamma - w1)
     small_p = F.when(w1 >= gamma, F.lit(0.0)).otherwise(
         norm_sf((small_y - _poly(nd, _SW_SMALL_MEAN)) / F.exp(_poly(nd, _SW_SMALL_LOGSD)))
     )
-    ln_n = F.log(nd)
     big_p = norm_sf((w1 - _poly(ln_n, _SW_MEAN)) / F.exp(_poly(ln_n, _SW_LOGSD)))
     three_p = F.greatest(
         F.lit(6.0 / math.pi) * (F.asin(F.sqrt(F.col("w"))) - F.lit(math.asin(math.sqrt(0.75)))), F.lit(0.0)

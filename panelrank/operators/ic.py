@@ -191,3 +191,13 @@ def wide_ic_rows(wide: DataFrame, factor_cols: Sequence[str]) -> DataFrame:
     for c in ic_cols:
         any_present = any_present | F.col(c).isNotNull()
     return wide.where(any_present).select(*KEY, *ic_cols)
+
+
+def attach_ic(factors: DataFrame, wide: DataFrame) -> DataFrame:
+    """Left join of a wide IC table (``<factor>_ic`` columns) onto factor rows by key.
+
+    Only needed when the ICs come from elsewhere (a stored ``etf_ts_ic`` table
+    pivoted with :func:`ic_wide`); ICs computed by :func:`rolling_ic` are already
+    on the factor rows.
+    """
+    return factors.join(wide, KEY, "left")

@@ -58,3 +58,11 @@ def test_average_rank_descending_with_ties_and_null(spark):
     df = df.withColumn("g", F.lit(1))
     got = {r[0]: r[1] for r in df.select("i", average_rank("v", ["g"], descending=True)).collect()}
     assert got == {1: 1.0, 2: 3.0, 3: 3.0, 4: 3.0, 5: None}
+
+
+def test_date_bounds(spark):
+    from panelrank.functions.dates import date_bounds
+
+    df = spark.createDataFrame([(dt.date(2024, 2, 29),)], "d date")
+    row = df.select(*[c.alias(k) for k, c in date_bounds("d", 3, 365).items()]).first()
+    assert (row["next_day"], row["years_back"], row["days_back"]) == ("20240301", "20210228", "20230301")
