@@ -232,3 +232,39 @@ def append_new_stock_rows(spark: SparkSession, batch: DataFrame, store: TableSto
     if n:
         store.append(table, fresh)
     return n
+
+
+def run_reference_loads(spark: SparkSession, landed_folder: str, store: TableStore, as_of="2026-06-30") -> dict[str, bool]:
+    """The daily load housekeeping, each written to the store.
+
+    * ``bar_quarantine``: failing landed rows of the three bar feeds, with reasons;
+    * ``dailyetf`` / ``dailysw``: three-year snapshots of the listed ETFs and
+      indices, overwritten only when the snapshot is not empty;
+    * ``etf_loss_ratio``: the constituent loss ratio per ETF and day;
+    * ``industry_member_list``: exported as CSV with a header and a byte-order mark.
+
+    Returns, per snapshot, whether it was written.
+    """
+    from panelrank.operators.cleaning import (
+        FUND_BAR_COLUMNS,
+        INDEX_BAR_COLUMNS,
+        bar_quarantine,
+        clean_index_bars,
+        clean_stock_daily,
+    )
+    from panelrank.operators.industry import loss_ratio
+    from panelrank.operators.loads import snapshot_load
+    from panelrank.operators.reference import industry_member_list, load_universe
+
+    landed = LandedTables(spark, landed_folder)
+    store.replace("bar_quarantine", bar_quarantine(landed.fund_bars, landed.index_bars, landed.stock_feed))
+    codes = load_universe(landed.industry_etf, landed.industry_list)
+    funds = snapshot_load(clean_fund_bars(landed.fund_bars), codes.where(F.col("kind") == "fund"), as_of)
+    indices = snapshot_load(clean_index_bars(landed.index_bars), codes.where(F.col("kind") == "index"), as_of)
+    written = {
+        "dailyetf": store.replace("dailyetf", funds.select(*KEY, *FUND_BAR_COLUMNS), skip_if_empty=True),
+        "dailysw": store.replace("dailysw", indices.select(*KEY, *INDEX_BAR_COLUMNS), skip_if_empty=True),
+    }
+    store.replace("etf_loss_ratio", loss_ratio(clean_stock_daily(landed.stock_daily)))
+    store.export_csv("industry_member_list", industry_member_list(landed.industry_members, landed.industry_list))
+    return written
