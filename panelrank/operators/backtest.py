@@ -36,40 +36,37 @@ def top_n_signals(scores: DataFrame, n: int = 10, column: str = "score_rank") ->
     return ranked.withColumns({"entry": entry, "exit": ~entry})
 
 
-def _grid_dates(prices: DataFrame, entries: DataFrame) -> DataFrame:
-    return prices.select("trade_date").distinct().join(entries.select("trade_date").distinct(), "trade_date")
-
-
-def _grid_codes(prices: DataFrame, entries: DataFrame) -> DataFrame:
-    return prices.select("ts_code").distinct().join(entries.select("ts_code").distinct(), "ts_code")
-
-
 def align_panels(prices: DataFrame, entries: DataFrame) -> DataFrame:
     """Dense grid of common days x common codes with ``close`` and ``entry``.
 
     ``prices`` has (ts_code, trade_date, close); ``entries`` has (ts_code,
     trade_date, entry).  A missing price is NULL, a missing entry is false.
 
-    The grid is the product of two sets, built without a cross join: each code
-    is expanded to the calendar months the common days span (a one-row range,
-    joined on a constant key) and equi-joined to the common days of each month.
-    The day list is bounded by the calendar, not by the number of instruments;
-    adaptive execution broadcasts it once its measured size is under the
-    broadcast threshold and keeps a shuffle join otherwise.
+    Both inputs meet once, in a full outer join on the key; the common days and
+    codes are aggregates of that join.  The grid is the product of two sets,
+    built without a cross join: each code is expanded to the calendar months the
+    common days span (a one-row range joined on a constant key) and equi-joined
+    to the common days of each month.  The day list is bounded by the calendar,
+    not by the number of instruments; adaptive execution broadcasts it once its
+    measured size is under the broadcast threshold and keeps a shuffle join
+    otherwise.
     """
-    dates = _grid_dates(prices, entries).withColumn("_month", F.trunc("trade_date", "month"))
-    codes = _grid_codes(prices, entries).withColumn("_k", F.lit(0))
+    px = prices.select("ts_code", "trade_date", "close", F.lit(True).alias("_priced"))
+    en = entries.select("ts_code", "trade_date", "entry", F.lit(True).alias("_ranked"))
+    both = px.join(en, ["ts_code", "trade_date"], "full")
+    sides = [F.max(F.coalesce("_priced", F.lit(False))).alias("_p"), F.max(F.coalesce("_ranked", F.lit(False))).alias("_r")]
+    dates = (
+        both.groupBy("trade_date").agg(*sides).where(F.col("_p") & F.col("_r"))
+        .select("trade_date", F.trunc("trade_date", "month").alias("_month"))
+    )
+    codes = both.groupBy("ts_code").agg(*sides).where(F.col("_p") & F.col("_r")).select("ts_code", F.lit(0).alias("_k"))
     span = dates.agg(F.min("_month").alias("_lo"), F.max("_month").alias("_hi")).withColumn("_k", F.lit(0))
     months = codes.join(F.broadcast(span), "_k").select(
         "ts_code", F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias("_month")
     )
     grid = months.join(dates, "_month").select("ts_code", "trade_date")
-    px = prices.select("ts_code", "trade_date", "close")
-    en = entries.select("ts_code", "trade_date", "entry")
-    return (
-        grid.join(px, ["ts_code", "trade_date"], "left")
-        .join(en, ["ts_code", "trade_date"], "left")
-        .select("ts_code", "trade_date", "close", F.coalesce("entry", F.lit(False)).alias("entry"))
+    return grid.join(both.select("ts_code", "trade_date", "close", "entry"), ["ts_code", "trade_date"], "left").select(
+        "ts_code", "trade_date", "close", F.coalesce("entry", F.lit(False)).alias("entry")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrank.operators import backtest as bt
 from panelrank.operators.cleaning import clean_fund_bars
 from panelrank.plans.etf import robust_scores_signals
+from panelrank.session import materialize
 from panelrank.sources.landed import LandedTables
 
 TOP_N = 10
@@ -20,9 +21,14 @@ def top_n_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aligned_signal_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Common days x common ETFs with the close and the entry flag."""
+    """Common days x common ETFs with the close and the entry flag.
+
+    The grid reads the selection three times (days, codes, flags), so the
+    selection is materialised once in the shared folder first.
+    """
     prices = clean_fund_bars(LandedTables(spark, folder).fund_bars)
-    return bt.align_panels(prices, top_n_entries(spark, folder))
+    entries = materialize(top_n_entries(spark, folder).select("ts_code", "trade_date", "entry"), "top_n_entries")
+    return bt.align_panels(prices, entries)
 
 
 def position_flags(spark: SparkSession, folder: str) -> DataFrame:

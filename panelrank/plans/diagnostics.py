@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrank.operators import distribution as dist
 from panelrank.plans.etf import robust_scores_signals
-from panelrank.session import shared_dir
+from panelrank.session import materialize
 
 SAMPLE_SIZE = 5000
 SAMPLE_SEED = 42
@@ -18,14 +18,13 @@ def _scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _values(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-null scores, materialised once in the shared folder.
+    """Non-null scores, written once to the shared folder.
 
     The exact order statistics pass over the values more than once (a range
     sample, then the ranking), so the scoring chain is computed and written once
     instead of once per pass; the checkpoint also cuts the lineage.
     """
-    shared_dir(spark)
-    return dist.score_values(_scores(spark, folder)).checkpoint()
+    return materialize(dist.score_values(_scores(spark, folder)), "score_values")
 
 
 def score_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from panelrank.operators.factors import FACTOR_COLUMNS, factor_table
 from panelrank.operators.ic import ic_long, rolling_ic
 from panelrank.operators.scoring import daily_scores, robust_scores
 from panelrank.sources.landed import LandedTables
-from panelrank.session import shared_dir
+from panelrank.session import materialize
 from panelrank.sources.tables import TableStore
 
 # Declared column types of the stored IC table.
@@ -114,20 +114,19 @@ def refresh_factor_table(spark: SparkSession, fund_bars: DataFrame, store: Table
     whole series, which the calendar bounds), and only the code buckets holding a
     changed row are rewritten.  A rerun finds nothing new and writes nothing.
     """
-    shared_dir(spark)
     stored = store.read("etf_factors")
     clean = clean_fund_bars(fund_bars)
     new_keys = clean.select(*KEY).join(stored.select(*KEY), KEY, "left_anti")
     affected = new_keys.select("ts_code").distinct()
     fresh = factor_table(clean.join(affected, "ts_code", "left_semi"))
     changed = _changed(fresh, stored.drop("_bucket"), FACTOR_COLUMNS).withColumn("_bucket", _bucket())
-    changed = changed.checkpoint()
+    changed = materialize(changed, "factor_changes")
     n = changed.count()
     if n == 0:
         return 0
     buckets = changed.select("_bucket").distinct()
     keep = stored.join(buckets, "_bucket", "left_semi").join(changed.select(*KEY), KEY, "left_anti")
-    merged = keep.unionByName(changed.select(*keep.columns)).checkpoint()
+    merged = materialize(keep.unionByName(changed.select(*keep.columns)), "factor_merge")
     write_partitioned(merged, store.path("etf_factors"), "_bucket")
     return n
 
@@ -149,18 +148,17 @@ def refresh_score_table(spark: SparkSession, fund_bars: DataFrame, store: TableS
     with the stored ones by key, and only the trade months holding a changed row
     are rewritten.  A rerun finds no difference and writes nothing.
     """
-    shared_dir(spark)
     stored = store.read("etf_score_robust")
     wide = rolling_ic(factor_table(clean_fund_bars(fund_bars)), FACTOR_COLUMNS)
     fresh = robust_scores(daily_scores(wide, FACTOR_COLUMNS))
     value_cols = ["etf_score", "robust_z", "score_rank", "signal"]
-    changed = _changed(fresh, stored.drop("_month"), value_cols).withColumn("_month", _month()).checkpoint()
+    changed = materialize(_changed(fresh, stored.drop("_month"), value_cols).withColumn("_month", _month()), "score_changes")
     n = changed.count()
     if n == 0:
         return 0
     months = changed.select("_month").distinct()
     keep = stored.join(months, "_month", "left_semi").join(changed.select(*KEY), KEY, "left_anti")
-    merged = keep.unionByName(changed.select(*keep.columns)).checkpoint()
+    merged = materialize(keep.unionByName(changed.select(*keep.columns)), "score_merge")
     write_partitioned(merged, store.path("etf_score_robust"), "_month")
     return n
 
@@ -196,7 +194,6 @@ def run_watermark_load(
     """
     from panelrank.operators.loads import replay_runs
 
-    shared_dir(spark)
     progress_name = f"{table}_progress"
     done = 0
     if store.exists(progress_name):
@@ -208,7 +205,7 @@ def run_watermark_load(
     if last_run is None:
         return 0
     seed = store.read(table).agg(F.max("trade_date")).first()[0] if store.exists(table) else None
-    added = replay_runs(pending, as_of, years, seed_watermark=seed).drop("arrival_id").checkpoint()
+    added = materialize(replay_runs(pending, as_of, years, seed_watermark=seed).drop("arrival_id"), f"{table}_new_rows")
     n = added.count()
     if n:
         store.append(table, added)
@@ -225,9 +222,8 @@ def append_new_stock_rows(spark: SparkSession, batch: DataFrame, store: TableSto
     """
     from panelrank.operators.loads import new_rows
 
-    shared_dir(spark)
     fresh = new_rows(batch, store.read(table)) if store.exists(table) else batch
-    fresh = fresh.checkpoint()
+    fresh = materialize(fresh, f"{table}_new_rows")
     n = fresh.count()
     if n:
         store.append(table, fresh)

@@ -74,3 +74,18 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as a Parquet table in a new folder under the shared folder
+    and return a DataFrame reading it back.
+
+    This cuts the lineage like a reliable checkpoint (a lost executor re-reads the
+    table instead of recomputing the plan), but computes the plan only once: an
+    eager ``checkpoint()`` of an unpersisted plan runs it twice, once to count and
+    once to write.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
