@@ -51,3 +51,24 @@ def instrument_performance(spark: SparkSession, folder: str) -> DataFrame:
 def top_n_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Means over ETFs of the four metrics, rounded to four decimals."""
     return bt.performance_summary(instrument_performance(spark, folder))
+
+
+def signal_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many ETFs the top-10 selection holds, enters and drops.
+
+    An ETF is entered on a day when it is selected and was not selected on its
+    previous scored row (or has none), and dropped when it was selected on its
+    previous row but not now.  Turnover drives trading costs.
+    """
+    from pyspark.sql import functions as F
+
+    from panelrank.operators.factors import series_window
+
+    entries = top_n_entries(spark, folder)
+    before = F.coalesce(F.lag("entry", 1).over(series_window()), F.lit(False))
+    flagged = entries.select("trade_date", "entry", (F.col("entry") & ~before).alias("_in"), (~F.col("entry") & before).alias("_out"))
+    return flagged.groupBy("trade_date").agg(
+        F.count_if("entry").alias("n_selected"),
+        F.count_if("_in").alias("n_entered"),
+        F.count_if("_out").alias("n_dropped"),
+    )

@@ -149,3 +149,30 @@ def score_heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Mean non-null score per ETF and day, the cells of a score heat map."""
     scores = robust_scores_signals(spark, folder).where(F.col("etf_score").isNotNull())
     return scores.groupBy("ts_code", "trade_date").agg(F.avg("etf_score").alias("mean_score"))
+
+
+def industry_robust_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust scores and signals of the industry indices themselves.
+
+    The same chain as for ETFs (eight factors, rolling IC, IC-weighted z-scores,
+    robust z and centred rank), run on the index bars, so industries can be
+    ranked directly, also the ones without an ETF.
+    """
+    bars = index_factor_input(clean_index_bars(_landed(spark, folder).index_bars))
+    wide = rolling_ic(factor_table(bars), FACTOR_COLUMNS)
+    return robust_scores(daily_scores(wide, FACTOR_COLUMNS))
+
+
+def ic_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ETF and factor: how many ICs, their mean and sample deviation, the
+    information ratio (mean over deviation, NULL when the deviation is 0 or
+    undefined) and the share of positive ICs."""
+    ic = factor_ic_table(spark, folder)
+    agg = ic.groupBy("ts_code", "factor").agg(
+        F.count("ts_ic").alias("n"),
+        F.avg("ts_ic").alias("mean_ic"),
+        F.stddev_samp("ts_ic").alias("std_ic"),
+        (F.count_if(F.col("ts_ic") > F.lit(0.0)) / F.count("ts_ic")).alias("positive_share"),
+    )
+    ir = F.when(F.col("std_ic") != F.lit(0.0), F.col("mean_ic") / F.col("std_ic"))
+    return agg.select("ts_code", "factor", "n", "mean_ic", "std_ic", ir.alias("ic_ir"), "positive_share")
