@@ -121,11 +121,6 @@ def factor_table(bars: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return out.select("ts_code", "trade_date", *[finite_or_null(c).alias(c) for c in [*FACTOR_COLUMNS, *extra]])
 
 
-def fund_factor_input(clean_fund: DataFrame) -> DataFrame:
-    """ETF bars as the factor table reads them."""
-    return clean_fund
-
-
 def index_factor_input(clean_index: DataFrame) -> DataFrame:
     """Index bars renamed to the ETF layout: ``pct_chg`` is ``pct_change``.
 

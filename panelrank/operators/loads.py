@@ -15,8 +15,6 @@ Two watermark rules are supported:
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,7 +131,3 @@ def new_rows(batch: DataFrame, target: DataFrame, keys=KEY) -> DataFrame:
     Only the repeated keys are dropped, never the rest of a code's batch.
     """
     return batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
-
-
-def today() -> _dt.date:
-    return _dt.date.today()

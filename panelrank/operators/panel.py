@@ -21,7 +21,7 @@ def conform_columns(
 
 
 def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows missing any of ``subset`` (all columns by default)."""
+    """Drop rows missing any of ``subset`` (all columns by default); NaN counts as missing."""
     return df.dropna(how="any", subset=list(subset) if subset else None)
 
 

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.functions.ranking import average_rank
-from panelrank.operators.cleaning import clean_fund_bars, clean_index_bars
+from panelrank.operators.cleaning import clean_fund_bars, clean_index_bars, clean_stock_daily
 from panelrank.operators.factors import FACTOR_COLUMNS, factor_table, index_factor_input
 from panelrank.operators.ic import ic_long, rolling_ic, wide_ic_rows
 from panelrank.operators.industry import attach_loss_ratio, loss_ratio
-from panelrank.operators.cleaning import clean_stock_daily
 from panelrank.operators.scoring import add_zscores, daily_scores, robust_scores
 from panelrank.sources.landed import LandedTables
 
