@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from panelrank.functions.normal import norm_ppf, norm_sf
 
-# Reference quantiles of the score summaries, in percent: 1, 5, 10, 25, 50, 75, 90, 95, 99.
-REFERENCE_PROBS = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
+# Quantiles of the score summaries, in percent: 1, 5, 10, 25, 50, 75, 90, 95, 99.
+SUMMARY_PROBS = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 QUANTILE_NAMES = ("p01", "p05", "p10", "p25", "p50", "p75", "p90", "p95", "p99")
 KDE_POINTS = 200
 _CHUNK = 65536
@@ -85,7 +85,7 @@ def moments(values: DataFrame) -> DataFrame:
     )
 
 
-def quantile_row(values: DataFrame, probs: Sequence[float] = REFERENCE_PROBS, names: Sequence[str] | None = None) -> DataFrame:
+def quantile_row(values: DataFrame, probs: Sequence[float] = SUMMARY_PROBS, names: Sequence[str] | None = None) -> DataFrame:
     """One row with a column per probability: the linearly interpolated quantile.
 
     The quantile at ``p`` is the value at position ``(n - 1) p`` of the sorted
@@ -120,14 +120,14 @@ def quantile_row(values: DataFrame, probs: Sequence[float] = REFERENCE_PROBS, na
     return with_n.select(*out)
 
 
-def quantile_table(values: DataFrame, probs: Sequence[float] = REFERENCE_PROBS) -> DataFrame:
+def quantile_table(values: DataFrame, probs: Sequence[float] = SUMMARY_PROBS) -> DataFrame:
     """A row (prob, value) per probability; value NULL when there are no values."""
     row = quantile_row(values, probs)
     pairs = F.array(*[F.struct(F.lit(float(p)).alias("prob"), F.col(f"q{i}").alias("value")) for i, p in enumerate(probs)])
     return row.select(F.inline(pairs))
 
 
-def approx_quantile_table(values: DataFrame, probs: Sequence[float] = REFERENCE_PROBS, accuracy: int = 10000) -> DataFrame:
+def approx_quantile_table(values: DataFrame, probs: Sequence[float] = SUMMARY_PROBS, accuracy: int = 10000) -> DataFrame:
     """Quantiles from a mergeable sketch (rank error about 1/accuracy); values are data points."""
     est = values.agg(F.percentile_approx("v", [float(p) for p in probs], accuracy).alias("_q"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("_q").alias("value"))
@@ -144,9 +144,9 @@ def missing_profile(scores: DataFrame, column: str = "etf_score") -> DataFrame:
 
 
 def describe(values: DataFrame) -> DataFrame:
-    """Count, mean, sample std, min, the nine reference quantiles and max, in one row."""
+    """Count, mean, sample std, min, the nine summary quantiles and max, in one row."""
     stats = moments(values).select(F.col("n").alias("count"), "mean", "std", "min", "max")
-    qs = quantile_row(values, REFERENCE_PROBS, QUANTILE_NAMES)
+    qs = quantile_row(values, SUMMARY_PROBS, QUANTILE_NAMES)
     return attach_row(stats, qs).select("count", "mean", "std", "min", *QUANTILE_NAMES, "max")
 
 
@@ -157,7 +157,7 @@ def describe_by(scores: DataFrame, by: Sequence[str], column: str = "etf_score")
     bounded groups (a trading day's cross-section, say).
     """
     x = F.col(column)
-    q = F.percentile(x, F.array(*[F.lit(p) for p in REFERENCE_PROBS]))
+    q = F.percentile(x, F.array(*[F.lit(p) for p in SUMMARY_PROBS]))
     agg = scores.groupBy(*by).agg(
         F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"), F.max(x).alias("max"), q.alias("_q"),

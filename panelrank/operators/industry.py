@@ -1,4 +1,4 @@
-"""Industry reference data and constituent statistics.
+"""Industry constituents and their statistics.
 
 Industries map to ETFs, stocks belong to industries, and the share of an ETF's
 constituent stocks that fell on a day (the loss ratio) is an extra factor.

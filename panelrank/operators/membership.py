@@ -1,4 +1,4 @@
-"""Industry reference data: code lists, the stock -> ETF map, industry membership."""
+"""Industry membership: code lists, the stock -> ETF map, industry membership."""
 
 from __future__ import annotations
 

@@ -49,12 +49,12 @@ def describe_scores_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The nine reference quantiles, one row each, exact."""
+    """The nine summary quantiles, one row each, exact."""
     return dist.quantile_table(_values(spark, folder))
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The nine reference quantiles from a mergeable sketch (rank error well under 1%)."""
+    """The nine summary quantiles from a mergeable sketch (rank error well under 1%)."""
     return dist.approx_quantile_table(_values(spark, folder))
 
 

@@ -230,7 +230,7 @@ def append_new_stock_rows(spark: SparkSession, batch: DataFrame, store: TableSto
     return n
 
 
-def run_reference_loads(spark: SparkSession, landed_folder: str, store: TableStore, as_of="2026-06-30") -> dict[str, bool]:
+def run_daily_loads(spark: SparkSession, landed_folder: str, store: TableStore, as_of="2026-06-30") -> dict[str, bool]:
     """The daily load housekeeping, each written to the store.
 
     * ``bar_quarantine``: failing landed rows of the three bar feeds, with reasons;
@@ -250,7 +250,7 @@ def run_reference_loads(spark: SparkSession, landed_folder: str, store: TableSto
     )
     from panelrank.operators.industry import loss_ratio
     from panelrank.operators.loads import snapshot_load
-    from panelrank.operators.reference import industry_member_list, load_universe
+    from panelrank.operators.membership import industry_member_list, load_universe
 
     landed = LandedTables(spark, landed_folder)
     store.replace("bar_quarantine", bar_quarantine(landed.fund_bars, landed.index_bars, landed.stock_feed))

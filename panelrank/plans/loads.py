@@ -18,9 +18,9 @@ from panelrank.operators.cleaning import (
     clean_stock_daily,
 )
 from panelrank.operators.industry import loss_ratio
-from panelrank.operators.reference import industry_member_list as member_list
-from panelrank.operators.reference import load_universe as universe_of
-from panelrank.operators.reference import member_etf_map as etf_map
+from panelrank.operators.membership import industry_member_list as member_list
+from panelrank.operators.membership import load_universe as universe_of
+from panelrank.operators.membership import member_etf_map as etf_map
 from panelrank.sources.landed import LandedTables
 
 AS_OF = "2026-06-30"

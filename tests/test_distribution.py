@@ -17,7 +17,7 @@ def _values(spark, xs, partitions=3):
     return spark.createDataFrame([(float(x),) for x in xs], "v double").repartition(partitions)
 
 
-def test_describe_reference_example(spark):
+def test_describe_worked_example(spark):
     row = dist.describe(_values(spark, V)).first()
     assert row["count"] == 7 and math.isclose(row["mean"], 8.142857, abs_tol=1e-6)
     assert math.isclose(row["std"], 10.253919, abs_tol=1e-6)
@@ -29,7 +29,7 @@ def test_quantiles_match_numpy_with_hot_value(spark):
     rng = np.random.default_rng(7)
     xs = np.concatenate([rng.normal(size=3000), np.zeros(2000), [-0.0] * 10])
     got = {r["prob"]: r["value"] for r in dist.quantile_table(_values(spark, xs, 6)).collect()}
-    for p in dist.REFERENCE_PROBS:
+    for p in dist.SUMMARY_PROBS:
         assert math.isclose(got[p], float(np.quantile(xs, p)), rel_tol=1e-12, abs_tol=1e-12)
 
 

@@ -34,7 +34,7 @@ def test_years_back_clamps_leap_day(spark):
     assert df.select(years_back("d", 3)).first()[0] == dt.date(2021, 2, 28)
 
 
-def test_normal_quantile_matches_reference(spark):
+def test_normal_quantile_matches_python(spark):
     probs = [1e-300, 1e-12, 1e-5, 0.01, 0.3, 0.5, 0.7, 0.975, 0.999, 1 - 1e-12]
     df = spark.createDataFrame([(p,) for p in probs], "p double")
     nd = statistics.NormalDist()

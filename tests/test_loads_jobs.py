@@ -149,13 +149,13 @@ def test_score_refresh_equals_full_recompute(spark, scratch_dir):
     assert_same_rows(got, etf.robust_scores_signals(spark, folder).toPandas(), key=["ts_code", "trade_date"], rel=1e-12, abs_tol=1e-12)
 
 
-def test_reference_loads_keep_table_when_snapshot_is_empty(spark, scratch_dir):
+def test_daily_loads_keep_table_when_snapshot_is_empty(spark, scratch_dir):
     folder = data_dir("sf0.001")
-    store = TableStore(spark, os.path.join(scratch_dir, "reference_loads"))
-    assert jobs.run_reference_loads(spark, folder, store) == {"dailyetf": True, "dailysw": True}
+    store = TableStore(spark, os.path.join(scratch_dir, "daily_loads"))
+    assert jobs.run_daily_loads(spark, folder, store) == {"dailyetf": True, "dailysw": True}
     n = store.read("dailyetf").count()
     assert n == loads.bar_snapshot_load(spark, folder).count()
-    assert jobs.run_reference_loads(spark, folder, store, as_of="1990-01-01") == {"dailyetf": False, "dailysw": False}
+    assert jobs.run_daily_loads(spark, folder, store, as_of="1990-01-01") == {"dailyetf": False, "dailysw": False}
     assert store.read("dailyetf").count() == n
     part = sorted(glob.glob(os.path.join(store.export_path("industry_member_list"), "part-*.csv")))[0]
     with open(part, "rb") as fh:

@@ -21,7 +21,7 @@ def _scores(spark, values):
     return spark.createDataFrame(rows, "ts_code string, trade_date date, etf_score double")
 
 
-def test_robust_scores_reference_values(spark):
+def test_robust_scores_worked_values(spark):
     got = robust_scores(_scores(spark, V)).orderBy("ts_code").collect()
     z = [-0.674491, -0.458837, -0.458837, 0.0, 0.688256, 1.605930, 5.703347]
     rank = [-0.714286, -0.285714, -0.285714, 0.142857, 0.428571, 0.714286, 1.0]
@@ -62,7 +62,7 @@ def _grid(spark, code, closes, entries):
     return spark.createDataFrame(rows, "ts_code string, trade_date date, close double, entry boolean")
 
 
-def test_equity_reference_example(spark):
+def test_equity_worked_example(spark):
     curve = equity_curve(_grid(spark, "E", [10.0, 11.0, 9.9, 12.0], [True, True, False, False]))
     eq = [r["equity"] for r in curve.orderBy("trade_date").collect()]
     for a, b in zip(eq, [999900.01, 1099890.011, 989802.0198, 989802.0198]):
