@@ -169,3 +169,30 @@ def stock_feed_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "stock_feed_stream")
     run_stream_load(spark, landed.path("stock_feed"), marks, f"{root}/stock_daily_appended", f"{root}/checkpoint", AS_OF)
     return spark.read.parquet(f"{root}/stock_daily_appended")
+
+
+def industry_loss_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Per industry and day, the share of its current member stocks that fell.
+
+    Bars are the clean stored stock bars plus the landed feed's bars for keys not
+    stored yet (valid ``yyyyMMdd`` dates, first arrival per key), so industries
+    whose stocks are only in the feed (those without an ETF) are covered too.
+    A stock counts in every industry where it has a current membership spell.
+    """
+    landed = _landed(spark, folder)
+    stored = clean_stock_daily(landed.stock_daily).select("ts_code", "trade_date", "pct_chg")
+    feed = landed.stock_feed.withColumn("trade_date", parse_vendor_date("trade_date")).where(F.col("trade_date").isNotNull())
+    landed_first = ld.first_by(
+        feed.select("ts_code", "trade_date", "arrival_id", finite_or_null("pct_chg").alias("pct_chg")),
+        ["ts_code", "trade_date"], ["arrival_id"], ["pct_chg"],
+    )
+    bars = stored.unionByName(ld.new_rows(landed_first, stored))
+    members = (
+        landed.industry_members.where(F.col("out_date").isNull())
+        .select(F.col("con_code").alias("ts_code"), F.col("l1_code").alias("industry_code"))
+        .distinct()
+    )
+    return bars.join(members, "ts_code").groupBy("industry_code", "trade_date").agg(
+        F.count(F.lit(1)).alias("n_stocks"),
+        (F.count_if(F.col("pct_chg") < F.lit(0.0)) / F.count(F.lit(1))).alias("loss_ratio"),
+    )
