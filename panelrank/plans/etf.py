@@ -175,3 +175,48 @@ def ic_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
     ir = F.when(F.col("std_ic") != F.lit(0.0), F.col("mean_ic") / F.col("std_ic"))
     return agg.select("ts_code", "factor", "n", "mean_ic", "std_ic", ir.alias("ic_ir"), "positive_share")
+
+
+DECAY_HORIZONS = (1, 5, 20)
+
+
+def factor_decay(spark: SparkSession, folder: str) -> DataFrame:
+    """How each factor's information fades with the holding period.
+
+    For every ETF, factor and horizon h in 1, 5 and 20 rows: the Pearson
+    correlation over the ETF's whole history of the factor with the forward
+    return ``close[t+h] / close[t] - 1``, over rows where both are present; NULL
+    below 20 such pairs or when either side is constant.  The forward returns are
+    computed in the same window pass as the factors, and the correlation is a
+    grouped aggregate per (ETF, factor, horizon).
+    """
+    from panelrank.functions.numeric import growth
+    from panelrank.operators.factors import series_window
+
+    bars = clean_fund_bars(_landed(spark, folder).fund_bars)
+    fwd = {f"_fwd{h}": growth(F.lead("close", h).over(series_window()), "close") for h in DECAY_HORIZONS}
+    table = factor_table(bars.withColumns(fwd), extra=list(fwd))
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(f).alias("factor"), F.lit(h).alias("horizon"), F.col(f).alias("x"), F.col(f"_fwd{h}").alias("y"))
+                for f in FACTOR_COLUMNS
+                for h in DECAY_HORIZONS
+            ]
+        )
+    )
+    long = table.select("ts_code", pairs.alias("_p")).select("ts_code", "_p.*")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    agg = long.groupBy("ts_code", "factor", "horizon").agg(
+        F.count(x).alias("n_pairs"),
+        F.covar_samp(x, y).alias("_c"),
+        F.stddev_samp(x).alias("_sx"),
+        F.stddev_samp(y).alias("_sy"),
+    )
+    ic = F.try_divide(F.col("_c"), F.col("_sx") * F.col("_sy"))
+    ic = F.when(ic.isNotNull(), F.least(F.greatest(ic, F.lit(-1.0)), F.lit(1.0)))
+    return agg.select(
+        "ts_code", "factor", F.col("horizon").cast("int").alias("horizon"), "n_pairs",
+        F.when(F.col("n_pairs") >= F.lit(20), ic).alias("ic"),
+    )
