@@ -161,3 +161,24 @@ def test_daily_loads_keep_table_when_snapshot_is_empty(spark, scratch_dir):
     with open(part, "rb") as fh:
         head = fh.read(64)
     assert head.startswith(b"\xef\xbb\xbfl1_code,l1_name")
+
+
+def test_stream_rule_matches_row_by_row_replay(spark):
+    """The batch form of the streaming rule equals a plain loop over the feed in arrival order."""
+    from panelrank.streaming.stock_feed import eligible_rows
+
+    folder = data_dir("odd")
+    landed = LandedTables(spark, folder)
+    listed = loads.member_etf_map(spark, folder).select(F.col("con_code").alias("ts_code"), "etf_code")
+    marks = starting_marks(listed, parsed_watermarks(landed.stock_daily.select("ts_code", "trade_date")), AS_OF)
+    rows = eligible_rows(landed.stock_feed, marks, AS_OF).select("arrival_id", "ts_code", "trade_date", "_mark0").collect()
+    mark, accepted = {}, set()
+    for r in sorted(rows, key=lambda r: r["arrival_id"]):
+        current = mark.get(r["ts_code"], r["_mark0"])
+        if r["trade_date"] > current:
+            accepted.add(r["arrival_id"])
+            mark[r["ts_code"]] = r["trade_date"]
+        else:
+            mark[r["ts_code"]] = current
+    got = {r["arrival_id"] for r in batch_equivalent(landed.stock_feed, marks, AS_OF).select("arrival_id").collect()}
+    assert got == accepted and len(accepted) > 0
