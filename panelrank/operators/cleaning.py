@@ -8,7 +8,7 @@ rows whose date names no calendar day, and keeps the first arrival per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.functions.dates import parse_trade_date
@@ -74,15 +74,11 @@ def clean_stock_daily(stock_daily: DataFrame) -> DataFrame:
     """
     columns = [*STOCK_BAR_COLUMNS, "etf_code"]
     rows = valid_dated(stock_daily).select("ts_code", "trade_date", *_finite(columns, skip=("etf_code",)))
-    # Exact copies collapse in a hash aggregate with map-side combining, so a
-    # heavily repeated row costs one row per map task before the shuffle.
-    distinct = rows.dropDuplicates()
     present = sum((F.col(c).isNotNull().cast("int") for c in columns), F.lit(0))
-    order = [F.col("etf_code").isNull(), (-present), *[F.col(c).asc_nulls_last() for c in columns]]
-    ranked = distinct.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("ts_code", "trade_date").orderBy(*order))
-    )
-    return ranked.where(F.col("_rn") == 1).select("ts_code", "trade_date", *columns)
+    order = [F.col("etf_code").isNull(), -present, *[F.col(c) for c in columns]]
+    # One keyed aggregate: copies and rival versions of a key are reduced map-side
+    # (partial aggregation), so the largest table is shuffled once, already deduplicated.
+    return first_by(rows, ["ts_code", "trade_date"], order, columns).select("ts_code", "trade_date", *columns)
 
 
 def quarantine_reasons(df: DataFrame, source: str, close: str = "close") -> DataFrame:
