@@ -75,10 +75,17 @@ def clean_stock_daily(stock_daily: DataFrame) -> DataFrame:
     columns = [*STOCK_BAR_COLUMNS, "etf_code"]
     rows = valid_dated(stock_daily).select("ts_code", "trade_date", *_finite(columns, skip=("etf_code",)))
     present = sum((F.col(c).isNotNull().cast("int") for c in columns), F.lit(0))
-    order = [F.col("etf_code").isNull(), -present, *[F.col(c) for c in columns]]
+    # Values are finite or NULL here, so +inf sorts a NULL after every value, and
+    # the etf_code comparison only matters between two present codes.
+    last = F.lit(float("inf"))
+    order = [
+        F.col("etf_code").isNull(), -present,
+        *[F.coalesce(F.col(c), last) for c in STOCK_BAR_COLUMNS], F.col("etf_code"),
+    ]
     # One keyed aggregate: copies and rival versions of a key are reduced map-side
     # (partial aggregation), so the largest table is shuffled once, already deduplicated.
-    return first_by(rows, ["ts_code", "trade_date"], order, columns).select("ts_code", "trade_date", *columns)
+    deduped = first_by(rows, ["ts_code", "trade_date"], order, columns, nulls_last=False)
+    return deduped.select("ts_code", "trade_date", *columns)
 
 
 def quarantine_reasons(df: DataFrame, source: str, close: str = "close") -> DataFrame:

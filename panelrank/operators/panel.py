@@ -54,18 +54,25 @@ def first_by(
     keys: Sequence[str],
     order_by: Sequence[Column | str],
     values: Sequence[str] | None = None,
+    nulls_last: bool = True,
 ) -> DataFrame:
     """Keep one row per key: the first in ``order_by`` order (ascending, NULLs last).
 
     This is a grouped ``min`` of a struct that leads with the ordering fields, so
     copies of one key are collapsed by partial aggregation before the shuffle; a
-    hot key costs one row per map task, not one row per copy.
+    hot key costs one row per map task, not one row per copy.  With
+    ``nulls_last=False`` the ordering columns are compared as given (Spark orders
+    NULL first), which keeps the compared struct flat when the caller has already
+    mapped NULLs to a sentinel.
     """
     values = [c for c in (values or df.columns) if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order_by]
-    ordering = [
-        F.struct(o.isNull().alias("_null"), o.alias("_value")).alias(f"_o{i}") for i, o in enumerate(order_cols)
-    ]
+    if nulls_last:
+        ordering = [
+            F.struct(o.isNull().alias("_null"), o.alias("_value")).alias(f"_o{i}") for i, o in enumerate(order_cols)
+        ]
+    else:
+        ordering = [o.alias(f"_o{i}") for i, o in enumerate(order_cols)]
     packed = F.struct(*ordering, F.struct(*[F.col(v) for v in values]).alias("_row"))
     return df.groupBy(*keys).agg(F.min(packed).alias("_first")).select(
         *keys, *[F.col("_first._row").getField(v).alias(v) for v in values]
