@@ -135,12 +135,13 @@ def run_stream_load(
 
 def _folder_and_pattern(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream reads a folder; a single file is read as its folder plus a name filter."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
-        return path, None
-    return hpath.getParent().toString(), hpath.getName()
+    base = path.rstrip("/")
+    files = spark.read.parquet(base).inputFiles()
+    is_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + base.rsplit("/", 1)[-1])
+    if not is_file:
+        return base, None
+    folder, name = base.rsplit("/", 1)
+    return folder, name
 
 
 def batch_equivalent(feed: DataFrame, marks: DataFrame, as_of) -> DataFrame:

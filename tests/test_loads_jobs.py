@@ -9,7 +9,6 @@ import os
 import random
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from panelrank.operators.cleaning import FUND_BAR_COLUMNS, clean_fund_bars

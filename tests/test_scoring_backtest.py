@@ -7,7 +7,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelrank.operators.backtest import equity_curve, instrument_performance, top_n_signals
 from panelrank.operators.scoring import robust_scores

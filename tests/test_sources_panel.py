@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from panelrank.operators.backtest import panel_matrix
 from panelrank.operators.panel import (
