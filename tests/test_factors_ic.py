@@ -108,3 +108,22 @@ def test_causal_scores_ignore_later_bars(spark):
     a = full.where(F.col("trade_date") <= F.lit(cut)).toPandas()
     b = early.toPandas()
     assert_same_rows(a, b[list(a.columns)], key=["ts_code", "trade_date"], rel=1e-9, abs_tol=1e-12)
+
+
+def test_results_ignore_row_order_and_partitioning(spark, scratch_dir):
+    """The landed ETF bars written back shuffled into other files give the same outputs."""
+    import os
+
+    from panelrank.sources.landed import TABLES
+
+    source = data_dir("odd")
+    shuffled = os.path.join(scratch_dir, "shuffled")
+    for name in TABLES:
+        df = spark.read.parquet(os.path.join(source, f"{name}.parquet"))
+        if name == "fund_bars":
+            df = df.orderBy(F.rand(17)).repartition(7)
+        df.write.parquet(os.path.join(shuffled, f"{name}.parquet"))
+    for query in (etf.fund_bars_clean, etf.etf_factor_table, etf.robust_scores_signals):
+        a = query(spark, source).toPandas()
+        b = query(spark, shuffled).toPandas()
+        assert_same_rows(b, a, key=["ts_code", "trade_date"], rel=1e-12, abs_tol=1e-12)
