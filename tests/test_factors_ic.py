@@ -127,3 +127,12 @@ def test_results_ignore_row_order_and_partitioning(spark, scratch_dir):
         a = query(spark, source).toPandas()
         b = query(spark, shuffled).toPandas()
         assert_same_rows(b, a, key=["ts_code", "trade_date"], rel=1e-12, abs_tol=1e-12)
+
+
+def test_ic_long_and_wide_round_trip(spark):
+    from panelrank.operators.ic import ic_long, ic_wide, wide_ic_rows
+
+    wide = rolling_ic(etf.etf_factors(spark, data_dir("sf0.001")), FACTOR_COLUMNS)
+    direct = wide_ic_rows(wide, FACTOR_COLUMNS).toPandas()
+    back = ic_wide(ic_long(wide, FACTOR_COLUMNS), FACTOR_COLUMNS).toPandas()
+    assert_same_rows(back, direct[list(back.columns)], key=["ts_code", "trade_date"], rel=1e-15, abs_tol=0)
