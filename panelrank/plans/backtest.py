@@ -72,3 +72,25 @@ def signal_turnover(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if("_in").alias("n_entered"),
         F.count_if("_out").alias("n_dropped"),
     )
+
+
+INDUSTRY_TOP_N = 5
+
+
+def industry_rotation_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector rotation: the top-N strategy run on industry indices instead of ETFs.
+
+    Each day the five industries with the highest ``score_rank`` of
+    :func:`panelrank.plans.etf.industry_robust_scores` are held, priced on the
+    index close, with the same all-in accounts, fee and summary metrics as the
+    ETF strategy, so the two can be compared.
+    """
+    from panelrank.operators.cleaning import clean_index_bars
+    from panelrank.plans.etf import industry_robust_scores
+    from panelrank.session import materialize
+
+    prices = clean_index_bars(LandedTables(spark, folder).index_bars)
+    entries = bt.top_n_signals(industry_robust_scores(spark, folder), INDUSTRY_TOP_N)
+    entries = materialize(entries.select("ts_code", "trade_date", "entry"), "industry_entries")
+    curve = bt.equity_curve(bt.align_panels(prices, entries), INIT_CASH, FEE)
+    return bt.performance_summary(bt.instrument_performance(curve))
