@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-import os
+import atexit
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Folders written by ``materialize``, by application.
+_scratch: dict[str, list[str]] = {}
+
 
 def build_session(
     master: str | None = None,
@@ -46,17 +50,18 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables of this session.
 
-    It is ``spark.checkpoint.dir`` when the cluster names one.  Where it is unset,
-    as in local runs, a folder under the SQL warehouse is chosen and set, so that
-    ``DataFrame.checkpoint`` works as well.
+    It is ``spark.checkpoint.dir`` when the session names one.  A local session
+    without it uses a folder under its SQL warehouse; on a cluster that would be one
+    machine's disk, so there a missing setting is an error.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_panelrank_checkpoints"
-        spark.conf.set(CHECKPOINT_KEY, configured)
+        master = spark.sparkContext.master
+        if not re.match(r"local($|\[)", master):
+            raise ValueError(
+                f"{CHECKPOINT_KEY} is not set: name a folder that all machines of {master} share"
+            )
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_panelrank_scratch"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
@@ -67,25 +72,37 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for code that must touch the local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
-def materialize(df, label: str):
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in a new folder under the shared folder
     and return a DataFrame reading it back.
 
     This cuts the lineage like a reliable checkpoint (a lost executor re-reads the
     table instead of recomputing the plan), but computes the plan only once: an
     eager ``checkpoint()`` of an unpersisted plan runs it twice, once to count and
-    once to write.
+    once to write.  The table stays until ``clear_scratch`` or the end of the
+    process, since lazy results may still read it.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
+    _scratch.setdefault(spark.sparkContext.applicationId, []).append(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete the tables that ``materialize`` wrote in this session.
+
+    Call it when results that read them have been written or collected; it also
+    runs when the Python process ends.
+    """
+    context = spark.sparkContext
+    for path in _scratch.pop(context.applicationId, []):
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@atexit.register
+def _clear_at_exit() -> None:
+    spark = SparkSession.getActiveSession() if _scratch else None
+    if spark is not None:
+        clear_scratch(spark)
