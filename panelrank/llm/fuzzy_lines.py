@@ -59,13 +59,19 @@ def _shingle_set(line: Column) -> Column:
     return let(F.encode(line, "UTF-16BE"), hashes)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets are similar enough."""
-    left, right = (sets.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - both
-    close = F.least(F.size("set_a"), F.size("set_b")) >= threshold * F.greatest(F.size("set_a"), F.size("set_b"))
-    return pairs.join(left, "a").join(right, "b").where(close & (both >= threshold * union)).select("a", "b")
+def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (a, b) of ``lines`` (id, size, line) whose shingle sets are similar enough.
+
+    Pairs whose set sizes rule it out go before the lines are fetched.
+    """
+    sizes = lines.select("id", "size")
+    for side in "ab":
+        pairs = pairs.join(sizes.withColumnsRenamed({"id": side, "size": f"size_{side}"}), side)
+    pairs = pairs.where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
+    for side in "ab":
+        pairs = pairs.join(lines.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")), side)
+    both = F.size(F.array_intersect(_shingle_set(F.col("line_a")), _shingle_set(F.col("line_b"))))
+    return pairs.where(both >= threshold * (F.col("size_a") + F.col("size_b") - both)).select("a", "b")
 
 
 def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20) -> DataFrame:
@@ -75,25 +81,23 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20)
     """
     lines = _lines(docs, least_chars)
     bands = materialize(_bands(lines), "line_bands").select("id", F.explode("bands").alias("band"))
-    crowds = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    crowds = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("n > 1")
     members = materialize(bands.join(crowds, "band"), "line_members")
-    wanted = members.select("id").distinct()
-    texts = lines.select("id", "line").join(wanted, "id", "left_semi").dropDuplicates(["id"])
-    sets = materialize(texts.select("id", _shingle_set(F.col("line")).alias("set")), "line_sets")
+    texts = lines.select("id", "line").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    texts = materialize(texts.select("id", F.size(_shingle_set(F.col("line"))).alias("size"), "line"), "line_texts")
 
     led = members.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b").distinct()
-    links = materialize(_similar(led, sets, threshold), "line_links")
+    links = materialize(_similar(led, texts, threshold), "line_links")
     joined = connected_components(links)
 
-    sizes = sets.select("id", F.size("set").alias("size"))
-    apart = members.select("band", "id").join(joined.withColumnRenamed("node", "id"), "id", "left").join(sizes, "id")
-    apart = apart.select("band", "id", "size", F.coalesce("component", "id").alias("component"))
-    split = apart.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")).where("x < y and n > 3")
-    apart = apart.join(split.select("band"), "band", "left_semi")
-    other = apart.select("band", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")])
+    apart = members.where("n > 3").select("band", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
+    apart = apart.select("band", "id", F.coalesce("component", "id").alias("component"))
+    split = apart.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    apart = apart.join(split.select("band"), "band", "left_semi").join(texts.select("id", "size"), "id")
+    other = apart.withColumnsRenamed({c: f"other_{c}" for c in ("id", "size", "component")})
     close = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
     rest = apart.join(other, "band").where((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component")) & close)
-    more = _similar(rest.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), sets, threshold)
+    more = _similar(rest.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), texts, threshold)
     more = materialize(more, "line_links")
     if not more.isEmpty():
         joined = connected_components(more.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))

@@ -166,7 +166,7 @@ def _with_bytes(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return np.fromiter(chain.from_iterable(parts), np.int32)
 
 
-def _groups(texts: pd.Series, most_chars: int = 2_000_000) -> Iterator[slice]:
+def _groups(texts: pd.Series, most_chars: int = 700_000) -> Iterator[slice]:
     """Runs of rows that together hold about ``most_chars`` characters."""
     start = held = 0
     for i, text in enumerate(texts, 1):

@@ -101,19 +101,17 @@ def fit(texts: list[str], labels: list[int], dictionary_size: int = 64 << 10) ->
     return ToxicityModel(toxic, ordinary, tuple(_logistic(x, y[~half]).tolist()))
 
 
-def fit_documents(labelled: DataFrame, most_rows: int = 6000, most_chars: int = 20_000) -> ToxicityModel:
-    """Fit on ``labelled`` (doc_id, text, toxic).
+def fit_documents(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, most_chars: int = 10_000) -> ToxicityModel:
+    """Fit on the ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) mark 0 or 1.
 
-    At most ``most_rows`` rows of each label are used, the first by a hash of ``doc_id``,
-    and of those the first ``most_chars`` characters, so that the sample fits the driver.
-    Scoring has no such bounds.  Rows with a null text or label are left out.
+    At most ``most_rows`` labels of each kind are used, the first by a hash of ``doc_id``,
+    and of their texts the first ``most_chars`` characters, so that the sample fits the
+    driver.  Scoring has no such bounds.  Null texts and labels are left out.
     """
-    parts = []
-    for label in (0, 1):
-        rows = labelled.where((F.col("toxic") == label) & F.col("text").isNotNull())
-        rows = rows.select(F.xxhash64("doc_id").alias("h"), F.substring("text", 1, most_chars).alias("text"))
-        parts.append(rows.orderBy("h", "text").limit(most_rows).toPandas().assign(toxic=label))
-    sample = pd.concat(parts).sort_values(["h", "text"])
+    known = labels.select(F.col("doc_id"), F.col("toxic"), F.xxhash64("doc_id").alias("h")).distinct()
+    chosen = [known.where(F.col("toxic") == label).orderBy("h").limit(most_rows) for label in (0, 1)]
+    rows = docs.where("text is not null").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    sample = rows.select("h", "toxic", F.substring("text", 1, most_chars).alias("text")).toPandas().sort_values(["h", "text"])
     return fit(sample["text"].tolist(), sample["toxic"].tolist())
 
 
@@ -138,8 +136,7 @@ def held_out(doc_id: Column) -> Column:
 def learned_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model learned from the stored labels, without those held out."""
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return fit_documents(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit_documents(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
