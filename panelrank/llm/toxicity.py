@@ -94,7 +94,8 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int =
 def fit(texts: list[str], labels: list[int], dictionary_size: int = 64 << 10) -> ToxicityModel:
     """Build the dictionaries from half of the texts and calibrate the score on the other half."""
     y = np.asarray(labels, np.int64)
-    half = np.arange(len(texts)) % 2 == 0
+    half = np.zeros(len(texts), bool)
+    half[np.argsort(y, kind="stable")[::2]] = True  # half of either label
     toxic, ordinary = _dictionaries([t for t, h in zip(texts, half, strict=True) if h], y[half], dictionary_size)
     distances = Distances(toxic, ordinary)
     x = np.array([features(t, distances) for t, h in zip(texts, half, strict=True) if not h]).reshape(-1, len(_SAVED) + 1)
