@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrank.functions.normal import norm_ppf, norm_sf
+from panelrank.session import materialize
 
 # Quantiles of the score summaries, in percent: 1, 5, 10, 25, 50, 75, 90, 95, 99.
 SUMMARY_PROBS = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
@@ -53,6 +54,8 @@ def ranked_values(values: DataFrame, partitions: int | None = None) -> DataFrame
     spark = values.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = value_counts(values).repartitionByRange(parts, "v").withColumn("_part", F.spark_partition_id())
+    # Range bounds are sampled anew each time the plan runs, so both uses below read one written table.
+    ranged = materialize(ranged, "value_ranges")
     local = ranged.withColumn(
         "_local_le",
         F.sum("cnt").over(
@@ -130,6 +133,8 @@ def quantile_table(values: DataFrame, probs: Sequence[float] = SUMMARY_PROBS) ->
 def approx_quantile_table(values: DataFrame, probs: Sequence[float] = SUMMARY_PROBS, accuracy: int = 10000) -> DataFrame:
     """Quantiles from a mergeable sketch (rank error about 1/accuracy); values are data points."""
     est = values.agg(F.percentile_approx("v", [float(p) for p in probs], accuracy).alias("_q"))
+    none = F.array_repeat(F.lit(None).cast("double"), len(probs))  # without values there is no sketch
+    est = est.select(F.coalesce("_q", none).alias("_q"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("_q").alias("value"))
     return est.select(F.inline(F.transform(pairs, lambda z: F.struct(z["prob"].alias("prob"), z["value"].alias("value")))))
 
@@ -223,9 +228,11 @@ def histogram(values: DataFrame, bins: int | None = None) -> DataFrame:
 
     Bin ``i`` is ``[min + i w, min + (i + 1) w)``; the last also holds the
     maximum, and its upper edge is the maximum exactly.  Empty bins are listed.
+    Equal values share one bin.
     """
     stats = values.agg(F.count("v").alias("_n"), F.min("v").alias("_lo"), F.max("v").alias("_hi"))
     k = F.lit(bins) if bins else F.greatest(F.floor(F.sqrt(F.col("_n"))), F.lit(1))
+    k = F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(k)
     stats = stats.where(F.col("_n") > 0).withColumn("_bins", k.cast("int"))
     stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_bins"))
 

@@ -217,12 +217,21 @@ def run_watermark_load(
 def append_new_stock_rows(spark: SparkSession, batch: DataFrame, store: TableStore, table: str = "stock_daily") -> int:
     """Append a batch of stock bars, skipping keys the stored table already has.
 
-    The batch is materialised before the append, so the count does not re-read
-    the table it just grew; a rerun after success or after a stop adds nothing.
+    The stored table may keep its dates as text, in either layout; new rows are
+    written in its own column types, text dates as ``yyyyMMdd``.  The batch is
+    materialised before the append, so the count does not re-read the table it just
+    grew; a rerun after success or after a stop adds nothing.
     """
+    from panelrank.functions.dates import parse_trade_date
     from panelrank.operators.loads import new_rows
 
-    fresh = new_rows(batch, store.read(table)) if store.exists(table) else batch
+    fresh = batch
+    if store.exists(table):
+        stored = store.read(table)
+        fresh = new_rows(batch, stored.withColumn("trade_date", parse_trade_date("trade_date")))
+        if dict(stored.dtypes)["trade_date"] == "string":
+            fresh = fresh.withColumn("trade_date", F.date_format("trade_date", "yyyyMMdd"))
+        fresh = fresh.select(*[F.col(c).cast(kind).alias(c) for c, kind in stored.dtypes])
     fresh = materialize(fresh, f"{table}_new_rows")
     n = fresh.count()
     if n:

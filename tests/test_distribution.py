@@ -178,3 +178,23 @@ def test_sample_rows_is_hash_ordered(spark):
     ref = sorted(rows, key=lambda r: (hashlib.md5(f"42:{r[0]}:{r[1].isoformat()}".encode()).hexdigest(), r[0], r[1]))[:10]
     assert sorted(got) == sorted((r[0], r[1]) for r in ref)
     assert dist.sample_rows(df, 100, 42).count() == 60
+
+
+def test_equal_scores_share_one_bin(spark):
+    values = spark.createDataFrame([(1.5,)] * 9, "v double")
+    assert [(r.bin, r["count"]) for r in dist.histogram(values).collect()] == [(0, 9)]
+
+
+def test_approximate_quantiles_without_scores_are_null(spark):
+    found = dist.approx_quantile_table(spark.createDataFrame([], "v double")).collect()
+    assert len(found) == len(dist.SUMMARY_PROBS) and all(r.value is None for r in found)
+
+
+def test_ranks_do_not_depend_on_exchange_reuse(spark):
+    values = spark.range(40_000).select(F.rand(3).alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        top = dist.ranked_values(values).agg(F.max("n_le"), F.count("*")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(top) == (40_000, 40_000)

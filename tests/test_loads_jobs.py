@@ -181,3 +181,13 @@ def test_stream_rule_matches_row_by_row_replay(spark):
             mark[r["ts_code"]] = current
     got = {r["arrival_id"] for r in batch_equivalent(landed.stock_feed, marks, AS_OF).select("arrival_id").collect()}
     assert got == accepted and len(accepted) > 0
+
+
+def test_append_to_a_stored_table_with_text_dates(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "text-dates"))
+    stored = spark.createDataFrame([("1.SZ", "2024-07-12", 1.0), ("1.SZ", "20240715", 2.0)], "ts_code string, trade_date string, close double")
+    store.append("stock_daily", stored)
+    days = [dt.date(2024, 7, 12), dt.date(2024, 7, 15), dt.date(2024, 7, 16)]
+    batch = spark.createDataFrame([(3.0, "1.SZ", d) for d in days], "close double, ts_code string, trade_date date")
+    assert [jobs.append_new_stock_rows(spark, batch, store) for _ in range(2)] == [1, 0]
+    assert {tuple(r) for r in store.read("stock_daily").collect()} == {tuple(r) for r in stored.collect()} | {("1.SZ", "20240716", 3.0)}

@@ -23,7 +23,7 @@ from panelrank.operators.panel import (
     union_batches,
     universe,
 )
-from panelrank.session import materialize
+from panelrank.session import clear_scratch, materialize
 from panelrank.sources.tables import TableStore, append_table, export_csv, read_csv, read_table, replace_table, write_typed
 
 DAY = dt.date(2024, 1, 2)
@@ -97,3 +97,17 @@ def test_panel_matrix_rejects_duplicate_keys(spark):
     assert (wide["A"], wide["B"]) == (1.0, 2.0)
     with pytest.raises(PySparkException):
         panel_matrix(df.unionByName(df), "close", ["A", "B"]).collect()
+
+
+def test_csv_dates_in_vendor_layout(spark, tmp_path):
+    (tmp_path / "bars.csv").write_text("ts_code,trade_date\n000001.SZ,20240715\n000002.SZ,2024-07-16\n3,nan\n")
+    found = read_csv(spark, str(tmp_path / "bars.csv"), "ts_code string, trade_date date").collect()
+    assert [str(r.trade_date) for r in found] == ["2024-07-15", "2024-07-16", "None"]
+
+
+def test_scratch_tables_are_removed(spark):
+    path = materialize(spark.range(3), "short-lived").inputFiles()[0]
+    folder = os.path.dirname(path.removeprefix("file://"))
+    assert os.path.isdir(folder)
+    clear_scratch(spark)
+    assert not os.path.exists(folder)
