@@ -28,9 +28,10 @@ def zscore(column: str, date: str = DATE) -> Column:
     """``(x - mean) / sample std`` over the day's present values.
 
     NULL where x is NULL, where the day has fewer than two values, or where the
-    standard deviation is 0.
+    standard deviation is 0.  Values are summed in the order of ``ts_code``, so that
+    the last bits don't depend on how the rows are stored.
     """
-    day = _day(date)
+    day = _day(date).orderBy("ts_code").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     x = F.col(column)
     z = F.try_divide(x - F.avg(x).over(day), F.stddev_samp(x).over(day))
     return F.when(x.isNotNull() & (F.count(x).over(day) >= F.lit(2)), z)

@@ -8,12 +8,12 @@ gives every stage a durable output.  Overwrites make a rerun idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from panelrank.operators.cleaning import QUARANTINE_COLUMNS, clean_fund_bars, quarantine_reasons
-from panelrank.operators.factors import FACTOR_COLUMNS, factor_table
+from panelrank.operators.cleaning import QUARANTINE_COLUMNS, clean_fund_bars, quarantine_reasons, valid_dated
+from panelrank.operators.factors import FACTOR_COLUMNS, factor_table, series_window
 from panelrank.operators.ic import ic_long, rolling_ic
 from panelrank.operators.scoring import daily_scores, robust_scores
 from panelrank.sources.landed import LandedTables
@@ -41,7 +41,8 @@ ROBUST_SCHEMA = StructType(
     ]
 )
 KEY = ["ts_code", "trade_date"]
-CODE_BUCKETS = 64
+#: Present closes before a bar that its factors can depend on, and rows of the IC window.
+FACTOR_CLOSES, IC_ROWS = 22, 60
 
 
 def quarantine_bad_dates(raw: DataFrame, source: str) -> DataFrame:
@@ -74,24 +75,6 @@ def run_scoring(spark: SparkSession, landed_folder: str, store: TableStore) -> D
     return robust
 
 
-def _bucket(code: str = "ts_code", buckets: int = CODE_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(code), F.lit(buckets)).cast("int")
-
-
-def _month(date: str = "trade_date") -> F.Column:
-    return F.date_format(date, "yyyy-MM")
-
-
-def _changed(fresh: DataFrame, stored: DataFrame, value_cols: list[str]) -> DataFrame:
-    """Fresh rows that are new keys or differ from the stored row (NULL-safe)."""
-    old = stored.select(*KEY, *[F.col(c).alias("_old_" + c) for c in value_cols], F.lit(True).alias("_had"))
-    joined = fresh.join(old, KEY, "left")
-    differs = F.col("_had").isNull()
-    for c in value_cols:
-        differs = differs | ~F.col(c).eqNullSafe(F.col("_old_" + c))
-    return joined.where(differs).select(*fresh.columns)
-
-
 def write_partitioned(df: DataFrame, path: str, partition: str) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
     (
@@ -102,32 +85,90 @@ def write_partitioned(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
-def seed_factor_table(store: TableStore, factors: DataFrame) -> None:
-    """Store a factor table in the layout the refresh merges into (code buckets)."""
-    write_partitioned(factors.withColumn("_bucket", _bucket()), store.path("etf_factors"), "_bucket")
+def _pending_since(fund_bars: DataFrame, store: TableStore, table: str) -> tuple[DataFrame, int | None]:
+    """What the landing runs not yet applied to ``table`` touch.
+
+    Returns the earliest day they landed per instrument (``_code, _since``) and the
+    number of the last one, None if no run is pending.
+    """
+    progress = f"{table}_progress"
+    pending = fund_bars
+    if store.exists(progress):
+        done = store.read(progress).agg(F.max("batch_no")).first()[0]
+        pending = fund_bars.where(F.col("batch_no") > F.lit(done))
+    last = pending.agg(F.max("batch_no")).first()[0]
+    since = valid_dated(pending).groupBy(F.col("ts_code").alias("_code")).agg(F.min("trade_date").alias("_since"))
+    return since, last
+
+
+def _with_warm_up(bars: DataFrame, since: DataFrame, closes: int) -> DataFrame:
+    """Bars from each instrument's first touched day on, and the bars before it back to
+    the ``closes``-th present close.
+
+    Counting closes, not rows, keeps the carried-forward close of the first bars right.
+    """
+    rows = bars.join(since, F.col("ts_code").eqNullSafe(F.col("_code")))
+    later = Window.partitionBy("ts_code").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.count_if((F.col("trade_date") < F.col("_since")) & F.col("close").isNotNull()).over(later)
+    return rows.withColumn("_seen", seen).where(F.col("_seen") < F.lit(closes)).select(*bars.columns)
+
+
+def _touched(rows: DataFrame, since: DataFrame, rows_before: int = 0) -> DataFrame:
+    """Rows from each instrument's first touched day on, with ``rows_before`` earlier ones."""
+    ahead = F.col("trade_date")
+    if rows_before:
+        ahead = F.coalesce(F.lead("trade_date", rows_before).over(series_window()), F.lit("9999-12-31").cast("date"))
+    dated = rows.withColumn("_ahead", ahead).join(since, F.col("ts_code").eqNullSafe(F.col("_code")))
+    return dated.where(F.col("_ahead") >= F.col("_since")).select(*rows.columns)
+
+
+def _merged_months(store: TableStore, table: str, fresh: DataFrame) -> DataFrame:
+    """The stored months that ``fresh`` reaches, with its rows merged in by key.
+
+    ``_changed`` marks rows that are new or differ from the stored ones.
+    """
+    values = [c for c in fresh.columns if c not in KEY]
+    month = (F.year("trade_date") * 100 + F.month("trade_date")).alias("_month")
+    rows = materialize(fresh.select(*KEY, month, F.struct(*values).alias("new")), f"{table}_fresh")
+    rows = rows.withColumn("old", F.lit(None).cast(rows.schema["new"].dataType))
+    if store.exists(table):
+        months = [r[0] for r in rows.select("_month").distinct().collect()]
+        stored = store.read(table).where(F.col("_month").isin(months)).select(*KEY, "_month", F.struct(*values).alias("old"))
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    both = rows.groupBy(*KEY, "_month").agg(F.first("new", ignorenulls=True).alias("new"), F.first("old", ignorenulls=True).alias("old"))
+    changed = F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))
+    merged = both.select(*KEY, "_month", changed.alias("_changed"), F.coalesce("new", "old").alias("row"))
+    return materialize(merged.select(*KEY, "row.*", "_month", "_changed"), f"{table}_merge")
+
+
+def _store_changes(store: TableStore, table: str, merged: DataFrame) -> int:
+    """Rewrite the months of ``merged`` that hold a changed row; returns the changed rows."""
+    months = {r["_month"]: r["count"] for r in merged.where("_changed").groupBy("_month").count().collect()}
+    if months:
+        rows = merged.where(F.col("_month").isin(list(months))).drop("_changed")
+        write_partitioned(rows.repartition("_month"), store.path(table), "_month")
+    return sum(months.values())
+
+
+def _record_run(spark: SparkSession, store: TableStore, table: str, last_run: int, rows: int) -> None:
+    store.append(f"{table}_progress", spark.createDataFrame([(int(last_run), int(rows))], "batch_no long, rows_merged long"))
 
 
 def refresh_factor_table(spark: SparkSession, fund_bars: DataFrame, store: TableStore) -> int:
-    """Merge new and changed factor rows into the stored ``etf_factors``; returns rows merged.
+    """Apply the landing runs not yet applied to the stored ``etf_factors``; returns rows merged.
 
-    Only instruments with bars that are not yet stored are recomputed (over their
-    whole series, which the calendar bounds), and only the code buckets holding a
-    changed row are rewritten.  A rerun finds nothing new and writes nothing.
+    Factors are computed from the first day that those runs touch in each instrument,
+    with the bars before it that they look back on.  Only trade months that hold a
+    changed row are rewritten.  The first call builds the table.  The run is recorded
+    last, so a stopped refresh is simply repeated, and a rerun finds nothing to do.
     """
-    stored = store.read("etf_factors")
-    clean = clean_fund_bars(fund_bars)
-    new_keys = clean.select(*KEY).join(stored.select(*KEY), KEY, "left_anti")
-    affected = new_keys.select("ts_code").distinct()
-    fresh = factor_table(clean.join(affected, "ts_code", "left_semi"))
-    changed = _changed(fresh, stored.drop("_bucket"), FACTOR_COLUMNS).withColumn("_bucket", _bucket())
-    changed = materialize(changed, "factor_changes")
-    n = changed.count()
-    if n == 0:
+    since, last_run = _pending_since(fund_bars, store, "etf_factors")
+    if last_run is None:
         return 0
-    buckets = changed.select("_bucket").distinct()
-    keep = stored.join(buckets, "_bucket", "left_semi").join(changed.select(*KEY), KEY, "left_anti")
-    merged = materialize(keep.unionByName(changed.select(*keep.columns)), "factor_merge")
-    write_partitioned(merged, store.path("etf_factors"), "_bucket")
+    since = materialize(since, "touched_since")
+    fresh = factor_table(_with_warm_up(clean_fund_bars(fund_bars), since, FACTOR_CLOSES))
+    n = _store_changes(store, "etf_factors", _merged_months(store, "etf_factors", _touched(fresh, since)))
+    _record_run(spark, store, "etf_factors", last_run, n)
     return n
 
 
@@ -135,31 +176,29 @@ def read_factor_table(store: TableStore) -> DataFrame:
     return store.read("etf_factors").select(*KEY, *FACTOR_COLUMNS)
 
 
-def seed_score_table(store: TableStore, robust: DataFrame) -> None:
-    """Store robust scores in the layout the refresh merges into (trade months)."""
-    write_partitioned(robust.withColumn("_month", _month()), store.path("etf_score_robust"), "_month")
-
-
 def refresh_score_table(spark: SparkSession, fund_bars: DataFrame, store: TableStore) -> int:
-    """Merge new and changed robust-score rows into the stored ``etf_score_robust``.
+    """Apply the landing runs not yet applied to the stored ``etf_score_robust``; returns rows merged.
+
+    ICs look one row ahead, so they are computed from the row before the first touched
+    day of each instrument and merged into the stored ``etf_score_inputs`` (factors and
+    ICs).  Scores are cross-sectional: every day on which an input changed is scored
+    again, over all its instruments.  Only months that hold a changed row are rewritten.
 
-    ICs look one row ahead and scores are cross-sectional, so a late bar changes
-    earlier rows of its ETF and whole earlier days.  The fresh scores are compared
-    with the stored ones by key, and only the trade months holding a changed row
-    are rewritten.  A rerun finds no difference and writes nothing.
+    The scores are stored before their inputs and the run is recorded last, so a
+    refresh that stops in between finds the same days again.
     """
-    stored = store.read("etf_score_robust")
-    wide = rolling_ic(factor_table(clean_fund_bars(fund_bars)), FACTOR_COLUMNS)
-    fresh = robust_scores(daily_scores(wide, FACTOR_COLUMNS))
-    value_cols = ["etf_score", "robust_z", "score_rank", "signal"]
-    changed = materialize(_changed(fresh, stored.drop("_month"), value_cols).withColumn("_month", _month()), "score_changes")
-    n = changed.count()
-    if n == 0:
+    since, last_run = _pending_since(fund_bars, store, "etf_score_robust")
+    if last_run is None:
         return 0
-    months = changed.select("_month").distinct()
-    keep = stored.join(months, "_month", "left_semi").join(changed.select(*KEY), KEY, "left_anti")
-    merged = materialize(keep.unionByName(changed.select(*keep.columns)), "score_merge")
-    write_partitioned(merged, store.path("etf_score_robust"), "_month")
+    since = materialize(since, "touched_since")
+    bars = _with_warm_up(clean_fund_bars(fund_bars), since, FACTOR_CLOSES + IC_ROWS)
+    fresh = _touched(rolling_ic(factor_table(bars), FACTOR_COLUMNS, window=IC_ROWS), since, rows_before=1)
+    inputs = _merged_months(store, "etf_score_inputs", fresh)
+    days = inputs.where("_changed").select("trade_date").distinct()
+    scores = robust_scores(daily_scores(inputs.join(days, "trade_date", "left_semi"), FACTOR_COLUMNS))
+    n = _store_changes(store, "etf_score_robust", _merged_months(store, "etf_score_robust", scores))
+    _store_changes(store, "etf_score_inputs", inputs)
+    _record_run(spark, store, "etf_score_robust", last_run, n)
     return n
 
 

@@ -9,13 +9,11 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from panelrank.operators.cleaning import FUND_BAR_COLUMNS, clean_fund_bars
-from panelrank.operators.factors import FACTOR_COLUMNS, factor_table
-from panelrank.operators.ic import rolling_ic
+from panelrank.operators.cleaning import FUND_BAR_COLUMNS
 from panelrank.operators.loads import parsed_watermarks, replay_runs
-from panelrank.operators.scoring import daily_scores, robust_scores
 from panelrank.plans import etf, jobs, loads
 from panelrank.sources.landed import LandedTables
 from panelrank.sources.tables import TableStore
@@ -125,27 +123,45 @@ def test_scoring_job_stores_every_stage(spark, scratch_dir):
         assert fh.read(3) == b"\xef\xbb\xbf"
 
 
-def test_factor_refresh_equals_full_recompute(spark, scratch_dir):
-    folder = data_dir("sf0.001")
-    bars = LandedTables(spark, folder).fund_bars
-    store = TableStore(spark, os.path.join(scratch_dir, "factor_refresh"))
-    jobs.seed_factor_table(store, factor_table(clean_fund_bars(bars.where("batch_no <= 100"))))
-    assert jobs.refresh_factor_table(spark, bars, store) > 0
-    assert jobs.refresh_factor_table(spark, bars, store) == 0
-    got = jobs.read_factor_table(store).toPandas()
-    assert_same_rows(got, etf.etf_factor_table(spark, folder).toPandas(), key=["ts_code", "trade_date"], rel=1e-12, abs_tol=1e-12)
+def _files_by_month(store, table):
+    return {m: sorted(os.listdir(m)) for m in glob.glob(os.path.join(store.path(table), "_month=*"))}
+
+
+REFRESHES = {
+    "etf_factors": (jobs.refresh_factor_table, jobs.read_factor_table, etf.etf_factor_table),
+    "etf_score_robust": (jobs.refresh_score_table, jobs.read_score_table, etf.robust_scores_signals),
+}
 
 
-def test_score_refresh_equals_full_recompute(spark, scratch_dir):
+@pytest.mark.parametrize("table", REFRESHES)
+def test_refresh_equals_full_recompute_and_repeats(spark, scratch_dir, table):
+    refresh, read, recompute = REFRESHES[table]
     folder = data_dir("sf0.001")
     bars = LandedTables(spark, folder).fund_bars
-    store = TableStore(spark, os.path.join(scratch_dir, "score_refresh"))
-    early = rolling_ic(factor_table(clean_fund_bars(bars.where("batch_no <= 100"))), FACTOR_COLUMNS)
-    jobs.seed_score_table(store, robust_scores(daily_scores(early, FACTOR_COLUMNS)))
-    assert jobs.refresh_score_table(spark, bars, store) > 0
-    assert jobs.refresh_score_table(spark, bars, store) == 0
-    got = jobs.read_score_table(store).toPandas()
-    assert_same_rows(got, etf.robust_scores_signals(spark, folder).toPandas(), key=["ts_code", "trade_date"], rel=1e-12, abs_tol=1e-12)
+    last = bars.agg(F.max("batch_no")).first()[0]
+    store = TableStore(spark, os.path.join(scratch_dir, f"refresh-{table}"))
+    for run in (100, last - 5):
+        assert refresh(spark, bars.where(F.col("batch_no") <= run), store) > 0
+    before = _files_by_month(store, table)
+    assert refresh(spark, bars, store) > 0
+    after = _files_by_month(store, table)
+    rewritten = [m for m in after if after[m] != before.get(m)]
+    assert 0 < len(rewritten) <= 3 < len(after)  # a few days before the last month's turn
+    assert refresh(spark, bars, store) == 0
+    expected = recompute(spark, folder).toPandas()
+    assert_same_rows(read(store).toPandas(), expected, key=["ts_code", "trade_date"], rel=1e-12, abs_tol=1e-12)
+
+    # The same rows landed again by later runs, in other partitions: no stored row differs.
+    keys = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    held = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        again = bars.withColumn("batch_no", F.col("batch_no") + last).repartition(7, F.rand(3))
+        assert refresh(spark, again, store) == 0
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)
 
 
 def test_daily_loads_keep_table_when_snapshot_is_empty(spark, scratch_dir):
