@@ -11,15 +11,16 @@ windows of a text into a score.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import DoubleType
 
+from panelrank.session import materialize
+
 _WINDOW = re.compile(r"[^\W_]{3,40}")
 #: Put around each window: the runs shrink to matches of a fixed cost, and keep the
 #: compressor from storing short windows as they are and from skipping their last bytes.
@@ -66,19 +67,15 @@ def features(text: str | None, distances: Distances) -> tuple[float, ...]:
     return tuple(float(np.log1p((found >= least).sum())) for least in _SAVED) + (float(np.log1p(len(found))),)
 
 
-def _dictionaries(texts: list[str], toxic: np.ndarray, size: int) -> tuple[bytes, bytes]:
-    """The words that mark each kind of text, the best last, where matches cost least."""
-    seen = [Counter(), Counter()]
-    for text, label in zip(texts, toxic.tolist(), strict=True):
-        seen[label].update(set(_WINDOW.findall(text.lower())))
-    rows = np.maximum(np.bincount(toxic, minlength=2), 1)
-
-    def content(own: int, ratio: float) -> bytes:
-        share = {w: n / rows[own] for w, n in seen[own].items() if n >= 3 and n / rows[own] > ratio * (seen[1 - own][w] + 1) / rows[1 - own]}
-        best = sorted(share, key=lambda w: (-share[w], w))
-        return " ".join(reversed(best)).encode()[-size:] + b" " + _FRAME
+def _dictionary(words: DataFrame, rows: list[int], own: int, ratio: float, size: int) -> bytes:
+    """The words that mark texts of label ``own``, the best last, where matches cost least.
 
-    return content(1, 4.0), content(0, 0.25)
+    ``words`` (word, n0, n1) counts the texts of either label with a word, ``rows`` all texts.
+    """
+    share, other = F.col(f"n{own}") / rows[own], (F.col(f"n{1 - own}") + 1) / rows[1 - own]
+    marks = words.where((F.col(f"n{own}") >= 3) & (share > ratio * other)).orderBy(share.desc(), "word")
+    best = [r["word"] for r in marks.select("word").limit(size // 4).collect()]  # with its space a word has four bytes or more
+    return " ".join(reversed(best)).encode()[-size:] + b" " + _FRAME
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> np.ndarray:
@@ -91,29 +88,39 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int =
     return w
 
 
-def fit(texts: list[str], labels: list[int], dictionary_size: int = 64 << 10) -> ToxicityModel:
-    """Build the dictionaries from half of the texts and calibrate the score on the other half."""
-    y = np.asarray(labels, np.int64)
-    half = np.zeros(len(texts), bool)
-    half[np.argsort(y, kind="stable")[::2]] = True  # half of either label
-    toxic, ordinary = _dictionaries([t for t, h in zip(texts, half, strict=True) if h], y[half], dictionary_size)
-    distances = Distances(toxic, ordinary)
-    x = np.array([features(t, distances) for t, h in zip(texts, half, strict=True) if not h]).reshape(-1, len(_SAVED) + 1)
-    return ToxicityModel(toxic, ordinary, tuple(_logistic(x, y[~half]).tolist()))
-
-
-def fit_documents(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, most_chars: int = 10_000) -> ToxicityModel:
+def fit_documents(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, dictionary_size: int = 64 << 10) -> ToxicityModel:
     """Fit on the ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) mark 0 or 1.
 
     At most ``most_rows`` labels of each kind are used, the first by a hash of ``doc_id``,
-    and of their texts the first ``most_chars`` characters, so that the sample fits the
-    driver.  Scoring has no such bounds.  Null texts and labels are left out.
+    with their whole texts.  Half of either kind builds the dictionaries, the other half
+    calibrates the score.  The driver gets the words of the dictionaries and a few numbers
+    for each text.  Scoring has no such bounds.  Null texts and labels are left out.
     """
-    known = labels.select(F.col("doc_id"), F.col("toxic"), F.xxhash64("doc_id").alias("h")).distinct()
+    known = labels.select("doc_id", "toxic", F.xxhash64("doc_id").alias("h")).distinct()
     chosen = [known.where(F.col("toxic") == label).orderBy("h").limit(most_rows) for label in (0, 1)]
-    rows = docs.where("text is not null").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    sample = rows.select("h", "toxic", F.substring("text", 1, most_chars).alias("text")).toPandas().sort_values(["h", "text"])
-    return fit(sample["text"].tolist(), sample["toxic"].tolist())
+    builds = F.row_number().over(Window.partitionBy("toxic").orderBy("h")) % 2 == 1
+    chosen = chosen[0].unionByName(chosen[1]).withColumn("builds", builds)
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    sample = materialize(rows.groupBy("h", "toxic", "builds").agg(F.min("text").alias("text")), "labelled_texts")
+
+    @F.pandas_udf("array<string>")
+    def windows(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: list(set(_WINDOW.findall(t.lower()))))
+
+    building = sample.where("builds")
+    counts = [F.count_if(F.col("toxic") == label).alias(f"n{label}") for label in (0, 1)]
+    texts = [max(n, 1) for n in building.agg(*counts).first()]
+    words = materialize(building.select("toxic", F.explode(windows("text")).alias("word")).groupBy("word").agg(*counts), "window_counts")
+    toxic, ordinary = _dictionary(words, texts, 1, 4.0, dictionary_size), _dictionary(words, texts, 0, 0.25, dictionary_size)
+
+    @F.pandas_udf("array<double>")
+    def measured(texts: pd.Series) -> pd.Series:
+        distances = Distances(toxic, ordinary)
+        return texts.map(lambda t: list(features(t, distances)))
+
+    rest = sample.where("not builds").select("h", "toxic", measured("text").alias("x")).toPandas().sort_values(["h", "toxic"])
+    x = np.array(rest["x"].tolist(), float).reshape(-1, len(_SAVED) + 1)
+    return ToxicityModel(toxic, ordinary, tuple(_logistic(x, rest["toxic"].to_numpy(float)).tolist()))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

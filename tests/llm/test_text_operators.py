@@ -165,7 +165,8 @@ def test_toxicity_on_texts_not_seen_in_training(spark):
         return " ".join(rng.choice(plain, 60).tolist() + rng.choice(bad, 4).tolist() * toxic)
 
     labels = [int(k % 4 == 0) for k in range(400)]
-    model = toxicity.fit([text(y) for y in labels], labels)
+    marks = spark.createDataFrame([*enumerate(labels), (1, None), (None, 1)], "doc_id long, toxic int")
+    model = toxicity.fit_documents(documents(spark, [(k, text(y)) for k, y in enumerate(labels)]), marks)
     rows = [(k, text(k % 2)) for k in range(60)] + ODD
     found = toxicity.score_documents(documents(spark, rows), model).collect()
     assert all(0 <= r.score <= 1 for r in found) and len(found) == len(rows)
