@@ -30,10 +30,12 @@ _SAVED = (1, 2, 3, 4, 5, 6)
 
 
 class ToxicityModel(NamedTuple):
-    """Raw contents of both dictionaries, and the weights of ``features`` with the intercept first."""
+    """Raw contents of both dictionaries, the share of an ordinary text's windows that count at
+    each of ``_SAVED``, and the weights of ``features`` with the intercept first."""
 
     toxic: bytes
     ordinary: bytes
+    usual: tuple[float, ...]
     weights: tuple[float, ...]
 
 
@@ -61,10 +63,18 @@ class Distances(dict):
         return self[window]
 
 
-def features(text: str | None, distances: Distances) -> tuple[float, ...]:
-    """What the windows of a whole text say: how many speak for toxicity, weakly to clearly."""
+def window_counts(text: str | None, distances: Distances) -> list[int]:
+    """How many windows of a whole text speak for toxicity, weakly to clearly, and how many it has."""
     found = np.fromiter(map(distances.__getitem__, _WINDOW.findall((text or "").lower())), np.int64)
-    return tuple(float(np.log1p((found >= least).sum())) for least in _SAVED) + (float(np.log1p(len(found))),)
+    return [int((found >= least).sum()) for least in _SAVED] + [len(found)]
+
+
+def features(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """What the ``window_counts`` of texts say: their size, and by how much they exceed what is
+    usual in ordinary texts of that length, so that long texts aren't toxic by chance."""
+    chance = usual * counts[:, -1:]
+    excess = (counts[:, :-1] - chance) / np.sqrt(chance + 1)
+    return np.column_stack([np.log1p(counts), np.arcsinh(excess)])
 
 
 def _dictionary(words: DataFrame, rows: list[int], own: int, ratio: float, size: int) -> bytes:
@@ -113,25 +123,27 @@ def fit_documents(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, dic
     words = materialize(building.select("toxic", F.explode(windows("text")).alias("word")).groupBy("word").agg(*counts), "window_counts")
     toxic, ordinary = _dictionary(words, texts, 1, 4.0, dictionary_size), _dictionary(words, texts, 0, 0.25, dictionary_size)
 
-    @F.pandas_udf("array<double>")
-    def measured(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<long>")
+    def counted(texts: pd.Series) -> pd.Series:
         distances = Distances(toxic, ordinary)
-        return texts.map(lambda t: list(features(t, distances)))
+        return texts.map(lambda t: window_counts(t, distances))
 
-    rest = sample.where("not builds").select("h", "toxic", measured("text").alias("x")).toPandas().sort_values(["h", "toxic"])
-    x = np.array(rest["x"].tolist(), float).reshape(-1, len(_SAVED) + 1)
-    return ToxicityModel(toxic, ordinary, tuple(_logistic(x, rest["toxic"].to_numpy(float)).tolist()))
+    rest = sample.where("not builds").select("h", "toxic", counted("text").alias("n")).toPandas().sort_values(["h", "toxic"])
+    found, label = np.array(rest["n"].tolist(), float).reshape(-1, len(_SAVED) + 1), rest["toxic"].to_numpy(float)
+    plain = found[label == 0].sum(0)
+    usual = plain[:-1] / max(plain[-1], 1)
+    return ToxicityModel(toxic, ordinary, tuple(usual.tolist()), tuple(_logistic(features(found, usual), label).tolist()))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """The chance, from 0 to 1, that ``text`` is toxic; a null text counts as an empty one."""
-    weights = np.array(model.weights)
+    weights, usual = np.array(model.weights), np.array(model.usual)
 
     @F.pandas_udf(DoubleType())
     def score(texts: pd.Series) -> pd.Series:
         distances = Distances(model.toxic, model.ordinary)
-        x = np.array([features(t, distances) for t in texts]).reshape(-1, len(_SAVED) + 1)
-        return pd.Series(1 / (1 + np.exp(-(weights[0] + x @ weights[1:]))))
+        counts = np.array([window_counts(t, distances) for t in texts], float).reshape(-1, len(_SAVED) + 1)
+        return pd.Series(1 / (1 + np.exp(-(weights[0] + features(counts, usual) @ weights[1:]))))
 
     return score(text)
 
