@@ -23,10 +23,10 @@ MINIMA = 12
 BANDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (9, 10, 11), (0, 3, 6), (1, 4, 9), (2, 7, 10), (5, 8, 11))
 
 
-def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """``doc_id, text_hash, place, id, line`` of all lines long enough to judge."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, place, id, line`` of all lines."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return rows.where(F.length("line") >= least_chars).withColumn("id", F.xxhash64("line"))
+    return rows.withColumn("id", F.xxhash64("line"))
 
 
 def _bands(lines: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20)
 
     ``id`` is ``xxhash64`` of the line.  Lines under ``least_chars`` characters are left out.
     """
-    lines = _lines(docs, least_chars)
+    lines = _lines(docs).where(F.length("line") >= least_chars)
     bands = materialize(_bands(lines), "line_bands").select("id", F.explode("bands").alias("band"))
     crowds = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("n > 1")
     members = materialize(bands.join(crowds, "band"), "line_members")
@@ -110,13 +110,16 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_chars:
     Lines are repeated if they are equal or if the Jaccard similarity of their sets of
     8-character shingles is at least ``threshold``, directly or through other lines.  Of
     such lines the first stays, by doc_id and place; a null doc_id comes first.  Lines
-    under ``least_chars`` characters, such as list marks, always stay.
+    under ``least_chars`` characters are repeated only if they are equal, since a single
+    character can change what they say.  Those of them without a letter or digit, such as
+    blank lines and list marks, always stay.
 
     Returns every row of ``docs``; one whose lines all go has an empty text.  Rows that
     repeat a doc_id with its text are treated alike.  A null text stays null.
     """
     groups = line_groups(docs, threshold, least_chars)
-    places = _lines(docs, least_chars).select("doc_id", "text_hash", "place", "id").join(groups, "id", "left")
+    judged = (F.length("line") >= least_chars) | F.col("line").rlike(r"[\p{L}\p{N}]")
+    places = _lines(docs).where(judged).select("doc_id", "text_hash", "place", "id").join(groups, "id", "left")
     places = places.select(F.struct("doc_id", "text_hash", "place").alias("at"), F.coalesce("component", "id").alias("group"))
     firsts = places.groupBy("group").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     removed = places.join(firsts, "group").where("at <> first").groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.place").alias("gone"))

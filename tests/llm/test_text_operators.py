@@ -76,10 +76,16 @@ def test_line_dedup_keeps_the_first_of_equal_and_similar_lines(spark):
     assert found.columns == [*docs.columns, "removed_lines"]
     texts = [(r.doc_id, r.text, r.removed_lines) for r in found.collect()]
     assert len(texts) == len(rows)
-    assert {t for t in texts if t[2]} == {(10, f"{PROSE[2]}\n- a", 1), (11, "- a\nonly here, a line of its own", 1), (12, "", 1)}
+    assert {t for t in texts if t[2]} == {(10, f"{PROSE[2]}\n- a", 1), (11, "only here, a line of its own", 2), (12, "", 1)}
     assert fuzzy_lines.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_go_only_as_exact_repeats(spark):
+    rows = [(1, "Read more\n\n- \nPage 12 of 30"), (2, "Read more\n\n- \nPage 13 of 30\nRead more"), (3, "Ещё\nЕщё\n***")]
+    found = fuzzy_lines.remove_repeated_lines(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.text, r.removed_lines) for r in found} == {(1, rows[0][1], 0), (2, "\n- \nPage 13 of 30", 2), (3, "Ещё\n***", 1)}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng, rows = np.random.default_rng(3), list(ODD)
     for k, text in enumerate(PROSE[2:]):
