@@ -33,19 +33,16 @@ def _bands(lines: DataFrame) -> DataFrame:
     """``id, bands``: the bands of each distinct line's signature.
 
     A minimum is the shingle hash closest to one of ``MINIMA`` spread points, in the
-    order given by XOR.  Only hashes near some point can be it, so the others are left
-    out before grouping; in the rare case that none is near, the next point's serves,
-    alike for equal sets.
+    order given by XOR.  All shingles count, so that lines of few distinct ones, such as
+    a phrase written many times over, have a signature as well.
     """
     wide = lines.select("id", F.encode("line", "UTF-16BE").alias("chars"))  # two bytes each, so that cutting is quick
     starts = F.expr(f"sequence(1, greatest(octet_length(chars) - {2 * SHINGLE - 1}, 1), 2)")
-    size = F.octet_length("chars") / 2
-    shingles = wide.select("id", "chars", size.alias("size"), F.explode(starts).alias("at")).select(
-        "id", "size", F.expr(f"xxhash64(substring(chars, at, {2 * SHINGLE}))").alias("h")
+    shingles = wide.select("id", "chars", F.explode(starts).alias("at")).select(
+        "id", F.expr(f"xxhash64(substring(chars, at, {2 * SHINGLE}))").alias("h")
     )
-    near = F.col("h").bitwiseAND((1 << 59) - 1) <= (F.lit(float(1 << 59)) * 4 * MINIMA / F.col("size")).cast("long")
     points = [((k << 60) + (1 << 63)) % (1 << 64) - (1 << 63) for k in range(MINIMA)]
-    minima = shingles.where(near).groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(p))).alias(f"m{k}") for k, p in enumerate(points)])
+    minima = shingles.groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(p))).alias(f"m{k}") for k, p in enumerate(points)])
     return minima.select("id", F.array(*[F.xxhash64(F.lit(b), *[f"m{k}" for k in own]) for b, own in enumerate(BANDS)]).alias("bands"))
 
 

@@ -86,6 +86,13 @@ def test_short_lines_go_only_as_exact_repeats(spark):
     assert {(r.doc_id, r.text, r.removed_lines) for r in found} == {(1, rows[0][1], 0), (2, "\n- \nPage 13 of 30", 2), (3, "Ещё\n***", 1)}
 
 
+def test_repetitive_lines_are_compared_however_long(spark):
+    phrases = [f"{w} and {w} again, " for w in ("tick", "seven", "rolling", "a", "northern")]
+    rows = [(10 * k + n, p * (150 * n)) for k, p in enumerate(phrases) for n in (1, 2)]
+    found = fuzzy_lines.remove_repeated_lines(documents(spark, rows)).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {i: int(i % 10 == 2) for i, _ in rows}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng, rows = np.random.default_rng(3), list(ODD)
     for k, text in enumerate(PROSE[2:]):
