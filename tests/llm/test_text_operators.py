@@ -196,6 +196,23 @@ def test_base_spans_match_python_patterns(spark):
     assert found[31][:4] == (2, 0, 0, 0) and found[32][:4] == (0, 0, 0, 0) and found[1][4] == ""
 
 
+def test_personal_data_in_other_forms_is_added(spark):
+    # Invented addresses and numbers.
+    rows = []
+    for i in range(160):
+        n = 2_000_000 + i * 7_919
+        rows.append((i, f"Write to user{i}@site{i % 9}.example.org or call +49 30 {n} today. Order {n * 31} of 2024-03-{i % 28 + 1:02d} 10:{i % 60:02d} has 1{n} items. Card {('4111 1111 1111 1111', '5500000000000004')[i % 2]}"))
+    other = {200: "name [at] site [dot] org", 201: "(030) 1234567", 202: "0049 30 7654321"}
+    after_code = "Code 12345 4111111111111111"
+    rows += [(204, after_code), (205, after_code[:-1] + "2")]
+    rows += [(i, f"Write or call {span} today.") for i, span in other.items()] + [(203, "Order 81234567 of 2024-03-09 has items.")]
+    found = {r.doc_id: (r.base, r.spans) for r in personal_data.find_personal_data(documents(spark, rows)).collect()}
+    for i, span in other.items():
+        assert found[i] == ("", f"{'phone' if i > 200 else 'email'}:14:{14 + len(span)}")
+    assert found[203] == found[205] == ("", "") and found[204] == ("", "card:11:27")
+    assert sum(base != spans for i, (base, spans) in found.items() if i < 200) == 0
+
+
 def test_quality_counts_and_bands(spark):
     noise = hashlib.sha256(b"").hexdigest()
     random = "\n".join(" ".join(hashlib.sha256(f"{i}{k}".encode()).digest().hex()[:5] for k in range(9)) for i in range(60))
