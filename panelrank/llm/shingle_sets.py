@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 
-def _scrambled(x: np.ndarray) -> np.ndarray:
+def scrambled(x: np.ndarray) -> np.ndarray:
     """Scrambled 64-bit integers (the finalizer of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -34,14 +34,14 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
         span = min(words, size)
         grams = np.full(max(size - words + 1, min(size, 1)), span, np.uint64)
         for k in range(span):
-            grams = _scrambled(grams ^ own[k : k + len(grams)])
+            grams = scrambled(grams ^ own[k : k + len(grams)])
         out.append(np.unique(grams))
     return out
 
 
 def minhash(shingles: np.ndarray, hashes: int) -> np.ndarray:
     """``hashes`` independent minima of a non-empty set, from 0 to 2**32 - 1."""
-    seeds = _scrambled(np.arange(1, hashes + 1, dtype=np.uint64)) | np.uint64(1)
+    seeds = scrambled(np.arange(1, hashes + 1, dtype=np.uint64)) | np.uint64(1)
     least = np.full(hashes, np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), 4096):  # bounds the memory of long texts
         least = np.minimum(least, (shingles[at : at + 4096] * seeds[:, None] >> np.uint64(32)).min(1))
