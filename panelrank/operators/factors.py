@@ -30,9 +30,9 @@ FACTOR_COLUMNS = [
 ]
 
 
-def series_window(code: str = "ts_code", date: str = "trade_date"):
+def series_window(code: str | Sequence[str] = "ts_code", date: str = "trade_date"):
     """Rows of one instrument in date order."""
-    return Window.partitionBy(code).orderBy(date)
+    return Window.partitionBy(code if isinstance(code, str) else list(code)).orderBy(date)
 
 
 def trailing(n: int, code: str = "ts_code", date: str = "trade_date"):
@@ -40,7 +40,7 @@ def trailing(n: int, code: str = "ts_code", date: str = "trade_date"):
     return series_window(code, date).rowsBetween(1 - n, Window.currentRow)
 
 
-def running(code: str = "ts_code", date: str = "trade_date"):
+def running(code: str | Sequence[str] = "ts_code", date: str = "trade_date"):
     """Every row up to and including the current one."""
     return series_window(code, date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -96,14 +96,15 @@ def rolling_volatility(returns: str = "daily_return", n: int = 21) -> Column:
     return full_window(F.stddev_samp, returns, n)
 
 
-def factor_table(bars: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def factor_table(bars: DataFrame, extra: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """The eight factors for every bar, warm-up rows kept.
 
     ``bars`` needs ts_code, trade_date, close, high, low, pre_close, pct_chg, vol.
     ``extra`` columns are carried through unchanged after the factors (for
-    instance an additional factor joined beforehand).
+    instance an additional factor joined beforehand), and so are ``carry`` columns of
+    any type, which are no factors.
     """
-    base = bars.select("ts_code", "trade_date", "close", "high", "low", "pre_close", "pct_chg", "vol", *extra)
+    base = bars.select("ts_code", "trade_date", "close", "high", "low", "pre_close", "pct_chg", "vol", *extra, *carry)
     with_returns = add_daily_return(base)
     out = with_returns.select(
         "ts_code",
@@ -117,8 +118,9 @@ def factor_table(bars: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         rolling_volatility("daily_return", 21).alias("volatility_21d"),
         ma_deviation("close", moving_average("close", 10)).alias("bias_10d"),
         *extra,
+        *carry,
     )
-    return out.select("ts_code", "trade_date", *[finite_or_null(c).alias(c) for c in [*FACTOR_COLUMNS, *extra]])
+    return out.select("ts_code", "trade_date", *[finite_or_null(c).alias(c) for c in [*FACTOR_COLUMNS, *extra]], *carry)
 
 
 def index_factor_input(clean_index: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _series_kernel(names, label, window, min_periods, ic_lag, keep):
+def _series_kernel(names, label, windows, min_periods, ic_lag, keep):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("trade_date", kind="stable").reset_index(drop=True)
         if label in pdf.columns:
@@ -114,40 +114,54 @@ def _series_kernel(names, label, window, min_periods, ic_lag, keep):
             nxt = np.append(prev[1:], np.nan)
         out = pdf[[*KEY, *keep]].copy()
         for f in names:
-            ic = trailing_pearson(pdf[f].to_numpy(dtype=float, na_value=np.nan), nxt, window, min_periods)
-            if ic_lag:
-                ic = np.concatenate([np.full(min(ic_lag, len(ic)), np.nan), ic[: max(len(ic) - ic_lag, 0)]])
-            out[f + IC_SUFFIX] = ic
+            for suffix, window in windows.items():
+                ic = trailing_pearson(pdf[f].to_numpy(dtype=float, na_value=np.nan), nxt, window, min_periods)
+                if ic_lag:
+                    ic = np.concatenate([np.full(min(ic_lag, len(ic)), np.nan), ic[: max(len(ic) - ic_lag, 0)]])
+                out[f + suffix] = ic
         return out
 
     return run
 
 
+def ic_suffixes(window: int | Sequence[int]) -> dict[str, int]:
+    """Suffix of the IC columns for each window length: ``_ic``, or ``_ic<length>`` if there are several."""
+    return {IC_SUFFIX: window} if isinstance(window, int) else {f"{IC_SUFFIX}{w}": w for w in window}
+
+
 def rolling_ic(
     factors: DataFrame,
     factor_cols: Sequence[str] | None = None,
-    window: int = 60,
+    window: int | Sequence[int] = 60,
     min_periods: int = 20,
     ic_lag: int = 0,
     label: str = LABEL,
     keep_factors: bool = True,
     method: str = "series",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``<factor>_ic`` for every factor (wide form), one row per input row.
 
     ``factors`` holds the key and the factor columns, with ``prev_return`` among
     them unless ``label`` is supplied.  ``ic_lag = 1`` shifts every IC one row
     later within the instrument, which makes the weights causal.
+
+    Several ``window`` lengths give one column each, ``<factor>_ic<length>``, from a
+    single pass over the series.  ``carry`` columns are passed through (both with
+    ``method="series"`` only).
     """
     names = list(factor_cols) if factor_cols is not None else factor_names(factors, label)
-    keep = names if keep_factors else []
+    keep = [*(names if keep_factors else []), *carry]
+    if method != "series" and (carry or not isinstance(window, int)):
+        raise ValueError("several windows and carried columns need method='series'")
     if method == "series":
+        windows = ic_suffixes(window)
         extra = [label] if label in factors.columns else ["prev_return"]
-        source = factors.select(*KEY, *dict.fromkeys([*names, *extra]))
+        source = factors.select(*KEY, *dict.fromkeys([*names, *extra, *carry]))
         fields = [source.schema[c] for c in [*KEY, *keep]]
-        fields += [StructField(f + IC_SUFFIX, DoubleType()) for f in names]
+        fields += [StructField(f + suffix, DoubleType()) for f in names for suffix in windows]
         _ship_by_value()
-        kernel = _series_kernel(names, label, window, min_periods, ic_lag, keep)
+        kernel = _series_kernel(names, label, windows, min_periods, ic_lag, keep)
         return source.groupBy("ts_code").applyInPandas(kernel, StructType(fields))
     labelled = add_next_return(factors, label=label)
     w = trailing(window)
