@@ -15,6 +15,8 @@ Two watermark rules are supported:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,6 +106,55 @@ def replay_runs(candidates: DataFrame, as_of, years: int = 3, seed_watermark=Non
     return added.drop("_before")
 
 
+def landing_report(runs: DataFrame, candidates: DataFrame, stored: DataFrame, as_of, years: int = 3) -> DataFrame:
+    """What each landing run added to a table loaded by :func:`replay_runs`, and what came too late.
+
+    ``runs`` lists the runs (``batch_no``), ``candidates`` are those of the load, and
+    ``stored`` is the table with the ``batch_no`` that added each row.  ``watermark`` is the
+    table's latest date before the run, and ``missed`` counts the run's candidates up to
+    that date that the table doesn't hold.  As everything is derived from the stored
+    rows, the report is right however often a load was stopped and repeated.
+    """
+    start = lookback_start(as_of, years)
+    per_run = stored.groupBy("batch_no").agg(F.count(F.lit(1)).alias("added"), F.max("trade_date").alias("_last"))
+    earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    marks = runs.join(per_run, "batch_no", "left").select("batch_no", "added", F.max("_last").over(earlier).alias("watermark"))
+    day = F.col("trade_date")
+    late = candidates.where((day >= start) & (day <= as_of_date(as_of))).select("batch_no", *KEY).distinct()
+    late = late.join(F.broadcast(marks.select("batch_no", "watermark")), "batch_no").where(day <= F.col("watermark"))
+    missed = new_rows(late, stored).groupBy("batch_no").agg(F.count(F.lit(1)).alias("missed"))
+    return marks.join(missed, "batch_no", "left").select(
+        F.col("batch_no").cast("int").alias("batch_no"), "watermark",
+        F.coalesce(F.date_add("watermark", 1), start).alias("start_date"),
+        F.coalesce("added", F.lit(0)).alias("added"), F.coalesce("missed", F.lit(0)).alias("missed"),
+    )
+
+
+def merged_bars(stored: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring stored bars in line with a feed: one row per key of either, with a ``status``.
+
+    Both sides have one row per (ts_code, trade_date), ``columns`` and ``etf_code``.  A key
+    of the feed alone is ``added``.  Where both have it, each of ``columns`` takes the
+    feed's value, or keeps the stored one if the feed has none; the row is ``corrected`` if
+    that changes a value, else ``kept``.  A stored ``etf_code`` stays, also a missing one.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*KEY, F.struct(*columns, "etf_code").alias(name))
+
+    both = side(stored, "old").unionByName(side(feed, "new"), allowMissingColumns=True)
+    both = both.groupBy(*KEY).agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("old", "new")])
+    old, new = F.col("old"), F.col("new")
+    changed = F.lit(False)
+    for c in columns:
+        changed = changed | (new[c].isNotNull() & ~new[c].eqNullSafe(old[c]))
+    status = F.when(old.isNull(), F.lit("added")).when(changed, F.lit("corrected")).otherwise(F.lit("kept"))
+    return both.select(
+        *KEY, *[F.coalesce(new[c], old[c]).alias(c) for c in columns],
+        F.when(old.isNull(), new["etf_code"]).otherwise(old["etf_code"]).alias("etf_code"), status.alias("status"),
+    )
+
+
 def pending_ranges(listed: DataFrame, watermarks: DataFrame, as_of, days: int = 365) -> DataFrame:
     """Per listed code, the inclusive range still to load.
 

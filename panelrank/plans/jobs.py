@@ -8,17 +8,39 @@ gives every stage a durable output.  Overwrites make a rerun idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from panelrank.operators.cleaning import QUARANTINE_COLUMNS, clean_fund_bars, quarantine_reasons, valid_dated
+from panelrank.functions.dates import parse_trade_date
+from panelrank.functions.numeric import finite_or_null
+from panelrank.operators.cleaning import (
+    FUND_BAR_COLUMNS,
+    INDEX_BAR_COLUMNS,
+    QUARANTINE_COLUMNS,
+    STOCK_BAR_COLUMNS,
+    bar_quarantine,
+    clean_fund_bars,
+    clean_index_bars,
+    clean_stock_daily,
+    invalid_dated,
+    quarantine_reasons,
+    valid_dated,
+)
 from panelrank.operators.factors import FACTOR_COLUMNS, factor_table, series_window
 from panelrank.operators.ic import ic_long, rolling_ic
+from panelrank.operators.industry import loss_ratio
+from panelrank.operators.loads import as_of_date, landing_report, merged_bars, new_rows, replay_runs, snapshot_load
+from panelrank.operators.membership import industry_member_list, load_universe, member_etf_map
+from panelrank.operators.panel import first_by
 from panelrank.operators.scoring import daily_scores, robust_scores
+from panelrank.plans.loads import AS_OF, landing_candidates
+from panelrank.session import fresh_dir, materialize
 from panelrank.sources.landed import LandedTables
-from panelrank.session import materialize
-from panelrank.sources.tables import TableStore
+from panelrank.sources.tables import TableStore, typed_columns
 
 # Declared column types of the stored IC table.
 IC_SCHEMA = StructType(
@@ -50,29 +72,97 @@ def quarantine_bad_dates(raw: DataFrame, source: str) -> DataFrame:
     return quarantine_reasons(raw, source).where(F.col("reason") == "bad_date").select(*QUARANTINE_COLUMNS)
 
 
+def write_scoring_tables(raw: DataFrame, store: TableStore) -> dict[str, str]:
+    """Compute every stored table of the scoring chain from landed ETF bars, into new folders.
+
+    Returns the folder of each table; nothing is current yet.  Each stage reads what the
+    one before wrote.  ``etf_ts_ic`` and ``etf_score_robust`` have declared types.
+    """
+    folders: dict[str, str] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        folders[name] = store.write_version(name, df)
+        return store.spark.read.schema(df.schema).parquet(folders[name])
+
+    bars = write("dailyetf", clean_fund_bars(raw))
+    wide = write("etf_ic_wide", rolling_ic(write("etf_factors", factor_table(bars)), FACTOR_COLUMNS))
+    write("etf_ts_ic", typed_columns(ic_long(wide, FACTOR_COLUMNS), IC_SCHEMA))
+    daily = write("etf_score_daily", daily_scores(wide, FACTOR_COLUMNS))
+    write("etf_score_robust", typed_columns(robust_scores(daily), ROBUST_SCHEMA))
+    return folders
+
+
 def run_scoring(spark: SparkSession, landed_folder: str, store: TableStore) -> DataFrame:
     """Landed ETF bars -> stored clean bars, factors, ICs, daily and robust scores.
 
-    Writes ``fund_bars_quarantine``, ``fund_bars_clean``, ``etf_factors``,
-    ``etf_ic_wide``, ``etf_ts_ic`` (typed), ``etf_score_daily`` and
-    ``etf_score_robust`` (typed), and CSV exports of the last three.  Returns the
-    stored robust scores.
+    Writes ``fund_bars_quarantine``, ``dailyetf`` (the clean bars), ``etf_factors``,
+    ``etf_ic_wide``, ``etf_ts_ic``, ``etf_score_daily`` and ``etf_score_robust``, makes
+    them current together, and exports the last three as CSV.  Returns the stored
+    robust scores.
     """
     raw = LandedTables(spark, landed_folder).fund_bars
-    store.replace("fund_bars_quarantine", quarantine_bad_dates(raw, "fund_bars"))
-    store.replace("fund_bars_clean", clean_fund_bars(raw))
-    store.replace("etf_factors", factor_table(store.read("fund_bars_clean")))
-    store.replace("etf_ic_wide", rolling_ic(store.read("etf_factors"), FACTOR_COLUMNS))
-    wide = store.read("etf_ic_wide")
-    store.write_typed("etf_ts_ic", ic_long(wide, FACTOR_COLUMNS), IC_SCHEMA)
-    store.export_csv("etf_ts_ic", store.read("etf_ts_ic"))
-    store.replace("etf_score_daily", daily_scores(wide, FACTOR_COLUMNS))
-    daily = store.read("etf_score_daily")
-    store.export_csv("etf_score_daily", daily)
-    store.write_typed("etf_score_robust", robust_scores(daily), ROBUST_SCHEMA)
-    robust = store.read("etf_score_robust")
-    store.export_csv("etf_score_robust", robust)
-    return robust
+    folders = write_scoring_tables(raw, store)
+    folders["fund_bars_quarantine"] = store.write_version("fund_bars_quarantine", quarantine_bad_dates(raw, "fund_bars"))
+    store.publish({name: [folder] for name, folder in folders.items()})
+    for name in ("etf_ts_ic", "etf_score_daily", "etf_score_robust"):
+        store.export_csv(name, store.read(name))
+    return store.read("etf_score_robust")
+
+
+#: Tables that are released together, with their keys.
+RELEASED = {"dailyetf": KEY, "etf_factors": KEY, "etf_ts_ic": [*KEY, "factor"], "etf_score_daily": KEY, "etf_score_robust": KEY}
+
+
+def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+    """One row: how many keys were added and removed, on how many of the others a value
+    changed, and the latest ``trade_date`` of ``new``.
+
+    Numbers differ if they are more than ``tolerance`` apart.  Keys are unique and not null,
+    and ``trade_date`` is one of them.
+    """
+    values = [c for c in new.columns if c not in keys]
+    numbers = {name for name, kind in new.dtypes if kind in ("double", "float", "int", "bigint")}
+    pair = old.select(*keys, F.struct(*values).alias("_old")).join(new.select(*keys, F.struct(*values).alias("_new")), list(keys), "full")
+    before, after = F.col("_old"), F.col("_new")
+    differs = F.lit(False)
+    for c in values:
+        same = F.abs(after[c] - before[c]) <= F.lit(tolerance) if c in numbers else after[c] == before[c]
+        differs = differs | ~F.coalesce(same, before[c].isNull() & after[c].isNull())
+    both = before.isNotNull() & after.isNotNull()
+    return pair.agg(
+        F.count_if(before.isNull()).alias("added"), F.count_if(after.isNull()).alias("removed"),
+        F.count_if(both & differs).alias("changed"), F.count_if(both & ~differs).alias("unchanged"),
+        F.max(F.when(after.isNotNull(), F.col("trade_date"))).alias("last_date"),
+    )
+
+
+def release_scoring_tables(raw: DataFrame, store: TableStore) -> DataFrame:
+    """Replace the stored ETF tables together by those computed from ``raw``, and report the changes.
+
+    Readers see either all old tables or all new ones.  A run that stops before the switch
+    leaves the old release as it was, and a rerun completes the new one.  A new table
+    without rows does not replace the old one.  Returns a row per table: ``table_name``
+    and the columns of :func:`table_changes`.
+    """
+    before = {name: store.read(name) for name in RELEASED if store.exists(name)}
+    folders = write_scoring_tables(raw, store)
+    empty = {name for name in before if store.spark.read.parquet(folders[name]).isEmpty()}
+    store.publish({name: [folder] for name, folder in folders.items() if name not in empty})
+    reports = []
+    for name, keys in RELEASED.items():
+        now = store.read(name)
+        changes = table_changes(before.get(name, now.limit(0)), now, keys)
+        reports.append(changes.select(F.lit(name).alias("table_name"), "*"))
+    return materialize(reduce(DataFrame.unionByName, reports), "release_report")
+
+
+def stored_tables_release(spark: SparkSession, folder: str, day: str = "2026-06-30") -> DataFrame:
+    """What the landing run of ``day`` changes in each stored ETF table, after both releases were made."""
+    bars = LandedTables(spark, folder).fund_bars
+    store = TableStore(spark, fresh_dir(spark, "releases"))
+    midnight = F.lit(f"{day}T00:00:00Z").cast("timestamp")
+    release_scoring_tables(bars.where(F.col("landed_at") < midnight), store)
+    return release_scoring_tables(bars.where(F.col("landed_at") < midnight + F.expr("interval 24 hours")), store)
 
 
 def write_partitioned(df: DataFrame, path: str, partition: str) -> None:
@@ -208,8 +298,6 @@ def read_score_table(store: TableStore) -> DataFrame:
 
 def etf_scoring_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Entry point: run the scoring chain into a new store and return the robust scores."""
-    from panelrank.session import fresh_dir
-
     return run_scoring(spark, folder, TableStore(spark, fresh_dir(spark, "etf_scoring")))
 
 
@@ -231,8 +319,6 @@ def run_watermark_load(
     order, seeded with the stored table's watermark; rerunning a finished run adds
     nothing because its rows are never dated after the watermark.
     """
-    from panelrank.operators.loads import replay_runs
-
     progress_name = f"{table}_progress"
     done = 0
     if store.exists(progress_name):
@@ -246,13 +332,93 @@ def run_watermark_load(
     seed = store.read(table).agg(F.max("trade_date")).first()[0] if store.exists(table) else None
     added = materialize(replay_runs(pending, as_of, years, seed_watermark=seed).drop("arrival_id"), f"{table}_new_rows")
     n = added.count()
-    if n:
-        store.append(table, added)
     progress = spark.createDataFrame([(int(last_run), int(n))], "batch_no long, rows_added long")
-    store.append(progress_name, progress)
+    written = {progress_name: [*store.folders(progress_name), store.write_version(progress_name, progress)]}
+    if n:
+        written[table] = [*store.folders(table), store.write_version(table, added)]
+    store.publish(written)
     return n
 
 
+def load_market_bars(spark: SparkSession, landed_folder: str, store: TableStore, as_of=AS_OF, through_batch: int | None = None) -> DataFrame:
+    """The daily load: apply the pending landing runs to the stored ETF and index bars.
+
+    ``dailyetf`` and ``dailysw`` each keep their own watermark and progress (see
+    :func:`run_watermark_load`), so a restart resumes at the next run and a rerun adds
+    nothing.  Returns, for every run so far, what it added and what came too late:
+    ``source``, then the columns of :func:`panelrank.operators.loads.landing_report`.
+    """
+    landed = LandedTables(spark, landed_folder)
+    codes = load_universe(landed.industry_etf, landed.industry_list)
+    reports = []
+    for source, table, feed, columns in (
+        ("fund", "dailyetf", landed.fund_bars, FUND_BAR_COLUMNS),
+        ("index", "dailysw", landed.index_bars, INDEX_BAR_COLUMNS),
+    ):
+        if through_batch is not None:
+            feed = feed.where(F.col("batch_no") <= through_batch)
+        candidates = landing_candidates(feed, codes.where(F.col("kind") == source), columns)
+        run_watermark_load(spark, candidates, store, table, as_of)
+        stored = store.read(table) if store.exists(table) else candidates.drop("arrival_id").limit(0)
+        report = landing_report(feed.select("batch_no").distinct(), candidates, stored, as_of)
+        reports.append(report.select(F.lit(source).alias("source"), "*"))
+    return reports[0].unionByName(reports[1])
+
+
+def daily_market_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all landing runs into new ETF and index tables and return the report per run."""
+    return load_market_bars(spark, folder, TableStore(spark, fresh_dir(spark, "market_load")))
+
+
+def sync_stock_table(
+    spark: SparkSession, feed: DataFrame, mapping: DataFrame, store: TableStore, as_of=AS_OF, table: str = "stock_daily"
+) -> DataFrame:
+    """Bring the stored stock bars in line with a vendor feed; returns all bars with their ``status``.
+
+    ``mapping`` (ts_code, etf_code) lists the stocks to keep.  Of feed rows that repeat a key
+    the latest arrival counts.  Days that earlier loads missed are filled, and corrections
+    applied, column by column (see :func:`panelrank.operators.loads.merged_bars`).
+
+    The stored table may keep its dates as text, in either layout; it is written back in
+    its own column types, text dates as ``yyyyMMdd``.  Rows of both sides whose date names
+    no day go to ``<table>_quarantine``.  Both tables become current together, and only if
+    something changed, so a rerun changes nothing.
+    """
+    stored = store.read(table)
+    dated = valid_dated(feed).where(F.col("trade_date") <= as_of_date(as_of)).join(mapping.select("ts_code", "etf_code"), "ts_code")
+    values = [finite_or_null(c).alias(c) for c in STOCK_BAR_COLUMNS]
+    latest = first_by(dated.select(*KEY, "arrival_id", *values, "etf_code"), KEY, [-F.col("arrival_id")], [*STOCK_BAR_COLUMNS, "etf_code"])
+    merged = materialize(merged_bars(clean_stock_daily(stored), latest, STOCK_BAR_COLUMNS), f"{table}_merged")
+
+    rows = [
+        invalid_dated(side).select(F.lit(source).alias("source"), "ts_code", F.col("trade_date").cast("string").alias("trade_date"), *STOCK_BAR_COLUMNS)
+        for source, side in (("stored", stored), ("landed", feed))
+    ]
+    quarantine, invalid = f"{table}_quarantine", rows[0].unionByName(rows[1]).distinct()
+    if store.exists(quarantine):
+        invalid = invalid.subtract(store.read(quarantine).select(*invalid.columns))
+    written = {}
+    if not invalid.isEmpty():
+        written[quarantine] = [*store.folders(quarantine), store.write_version(quarantine, invalid)]
+    if not merged.where("status <> 'kept'").isEmpty() or merged.count() != stored.count():
+        kinds = dict(stored.dtypes)
+        day = F.date_format("trade_date", "yyyyMMdd") if kinds["trade_date"] == "string" else F.col("trade_date")
+        bars = merged.withColumn("trade_date", day).select(*[F.col(c).cast(kinds.get(c, kind)).alias(c) for c, kind in merged.drop("status").dtypes])
+        written[table] = [store.write_version(table, bars)]
+    if written:
+        store.publish(written)
+    return merged
+
+
+def stock_table_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Sync the stored stock table with the landed feed, in a new store that starts from its present files."""
+    landed = LandedTables(spark, folder)
+    store = TableStore(spark, fresh_dir(spark, "stock_sync"))
+    store.publish({"stock_daily": [landed.path("stock_daily")]})
+    mapping = member_etf_map(landed.industry_members, landed.industry_etf).withColumnRenamed("con_code", "ts_code")
+    return sync_stock_table(spark, landed.stock_feed, mapping, store).select(*KEY, *STOCK_BAR_COLUMNS, "etf_code", "status")
+
+
 def append_new_stock_rows(spark: SparkSession, batch: DataFrame, store: TableStore, table: str = "stock_daily") -> int:
     """Append a batch of stock bars, skipping keys the stored table already has.
 
@@ -261,9 +427,6 @@ def append_new_stock_rows(spark: SparkSession, batch: DataFrame, store: TableSto
     materialised before the append, so the count does not re-read the table it just
     grew; a rerun after success or after a stop adds nothing.
     """
-    from panelrank.functions.dates import parse_trade_date
-    from panelrank.operators.loads import new_rows
-
     fresh = batch
     if store.exists(table):
         stored = store.read(table)
@@ -282,6 +445,7 @@ def run_daily_loads(spark: SparkSession, landed_folder: str, store: TableStore,
     """The daily load housekeeping, each written to the store.
 
     * ``bar_quarantine``: failing landed rows of the three bar feeds, with reasons;
+    * ``stock_daily_quarantine``: stored stock rows whose date names no day;
     * ``dailyetf`` / ``dailysw``: three-year snapshots of the listed ETFs and
       indices, overwritten only when the snapshot is not empty;
     * ``etf_loss_ratio``: the constituent loss ratio per ETF and day;
@@ -289,17 +453,6 @@ def run_daily_loads(spark: SparkSession, landed_folder: str, store: TableStore,
 
     Returns, per snapshot, whether it was written.
     """
-    from panelrank.operators.cleaning import (
-        FUND_BAR_COLUMNS,
-        INDEX_BAR_COLUMNS,
-        bar_quarantine,
-        clean_index_bars,
-        clean_stock_daily,
-    )
-    from panelrank.operators.industry import loss_ratio
-    from panelrank.operators.loads import snapshot_load
-    from panelrank.operators.membership import industry_member_list, load_universe
-
     landed = LandedTables(spark, landed_folder)
     store.replace("bar_quarantine", bar_quarantine(landed.fund_bars, landed.index_bars, landed.stock_feed))
     codes = load_universe(landed.industry_etf, landed.industry_list)
@@ -309,6 +462,7 @@ def run_daily_loads(spark: SparkSession, landed_folder: str, store: TableStore,
         "dailyetf": store.replace("dailyetf", funds.select(*KEY, *FUND_BAR_COLUMNS), skip_if_empty=True),
         "dailysw": store.replace("dailysw", indices.select(*KEY, *INDEX_BAR_COLUMNS), skip_if_empty=True),
     }
+    store.replace("stock_daily_quarantine", invalid_dated(landed.stock_daily))
     store.replace("etf_loss_ratio", loss_ratio(clean_stock_daily(landed.stock_daily)))
     store.export_csv("industry_member_list", industry_member_list(landed.industry_members, landed.industry_list))
     return written
