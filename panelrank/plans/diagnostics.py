@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from panelrank.operators import distribution as dist
 from panelrank.plans.etf import robust_scores_signals
-from panelrank.session import materialize
+from panelrank.session import fresh_dir, materialize
+from panelrank.sources.tables import TableStore
 
 SAMPLE_SIZE = 5000
 SAMPLE_SEED = 42
@@ -111,14 +112,53 @@ def shapiro_wilk(spark: SparkSession, folder: str) -> DataFrame:
 def shapiro_wilk_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Shapiro-Wilk test of each day's cross-section of scores.
 
-    Days whose scores are all missing keep a row with NULL statistics.
+    Days whose scores are all missing keep a row with NULL statistics.  The scores are
+    written once and read for the days and for the tests.
     """
-    scores = _scores(spark, folder)
-    tested = dist.shapiro_wilk(
-        scores.where(F.col("etf_score").isNotNull()).select("trade_date", (F.col("etf_score") + F.lit(0.0)).alias("v")),
-        by=["trade_date"],
-    )
-    days = scores.select("trade_date").distinct()
-    return days.join(tested, "trade_date", "left").select(
-        "trade_date", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "w", "p_value"
+    by = ["trade_date"]
+    scores = materialize(_scores(spark, folder).select(*by, "etf_score"), "day_scores")
+    tested = dist.shapiro_wilk(dist.score_values(scores, by=by), by)
+    return scores.select(*by).distinct().join(tested, by, "left").select(
+        *by, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "w", "p_value"
     )
+
+
+GROUP = ["grouping", "member"]
+
+
+def grouped_scores(scores: DataFrame) -> DataFrame:
+    """Each score three times: among all of them, those of its day and those of its ETF."""
+    groups = {"all": F.lit("all"), "date": F.date_format("trade_date", "yyyy-MM-dd"), "etf": F.col("ts_code")}
+    places = F.array(*[F.struct(F.lit(name).alias("grouping"), member.alias("member")) for name, member in groups.items()])
+    return scores.select("ts_code", "trade_date", "etf_score", F.inline(places))
+
+
+def write_distribution_tables(scores: DataFrame, store: TableStore) -> DataFrame:
+    """Describe the scores of each day, each ETF and all together, and store the tables behind the charts.
+
+    Writes ``score_report`` (see :func:`panelrank.operators.distribution.distribution_report`),
+    ``score_histograms``, ``score_densities``, ``score_ecdfs`` and ``score_qq``, each with
+    the columns ``grouping`` and ``member`` in front, makes them current together and
+    returns the stored report.
+    """
+    scores = materialize(grouped_scores(scores), "scores_by_group")
+    values = dist.score_values(scores, by=GROUP)
+    report = dist.distribution_report(scores, GROUP, sample=SAMPLE_SIZE, seed=SAMPLE_SEED)
+    if scores.isEmpty():  # the group of all scores is always there
+        report = store.spark.createDataFrame([("all", "all", 0, 0)], "grouping string, member string, n_total long, n_missing long").unionByName(
+            report, allowMissingColumns=True
+        ).withColumn("n_outliers", F.lit(0).cast("long"))
+    tables = {
+        "score_report": report,
+        "score_histograms": dist.histogram(values, by=GROUP),
+        "score_densities": dist.kde(values, by=GROUP),
+        "score_ecdfs": dist.ecdf(values, by=GROUP),
+        "score_qq": dist.qq_normal(values, by=GROUP),
+    }
+    store.publish({name: [store.write_version(name, table)] for name, table in tables.items()})
+    return store.read("score_report")
+
+
+def score_distribution_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Full distribution report of the scores by day, by ETF and over all, written to a new store."""
+    return write_distribution_tables(_scores(spark, folder), TableStore(spark, fresh_dir(spark, "distribution")))
