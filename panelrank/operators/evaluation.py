@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrank.functions.numeric import growth
 from panelrank.functions.ranking import average_rank
+from panelrank.operators.distribution import attach_row
 from panelrank.operators.factors import series_window
 from panelrank.operators.ic import LABEL
 
@@ -67,3 +72,81 @@ def tracking_quality(pairs: DataFrame, funds: DataFrame, indices: DataFrame) ->
     return pairs.join(found, "sw", "left").select(
         "sw", "etf_code", F.coalesce("n_days", F.lit(0)).alias("n_days"), "beta", "correlation", "tracking_error", "tracking_difference"
     )
+
+
+def factor_premia(table: DataFrame, factors: Sequence[str], label: str = LABEL, least: int = 20) -> DataFrame:
+    """What each factor earned while the others were held constant: a row per factor.
+
+    ``table`` has a row per (ts_code, trade_date) with ``factors`` and ``label``.  Each day
+    with at least ``least`` complete rows is one least-squares fit of the label on a
+    constant and all factors; a day without a single solution doesn't count.  The days are
+    fitted in parallel, each over its own instruments.
+
+    Returns ``factor``, ``n_days``, ``mean_premium``, ``t_stat``, ``positive_share`` and
+    ``single_premium``, the mean slope of the factor on its own over the same rows.
+    """
+    names = list(factors)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        x, y = rows[names].to_numpy(float), rows[label].to_numpy(float)
+        full = np.column_stack([np.ones(len(x)), x])
+        slopes, _, rank, _ = np.linalg.lstsq(full, y, rcond=None)
+        counts = len(x) >= least and rank == full.shape[1]
+        centred = x - x.mean(0)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            single = centred.T @ (y - y.mean()) / (centred**2).sum(0)
+        return pd.DataFrame({"factor": names, "premium": slopes[1:], "single": single, "counts": counts})
+
+    complete = table.select("trade_date", *names, label).dropna()
+    daily = complete.groupBy("trade_date").applyInPandas(fit, "factor string, premium double, single double, counts boolean").where("counts")
+    earned = daily.groupBy("factor").agg(
+        F.count(F.lit(1)).alias("n_days"), F.avg("premium").alias("mean_premium"), F.stddev_samp("premium").alias("_std"),
+        (F.count_if(F.col("premium") > 0) / F.count(F.lit(1))).alias("positive_share"), F.avg("single").alias("single_premium"),
+    )
+    every = table.sparkSession.createDataFrame([(f,) for f in names], "factor string")
+    t = F.try_divide(F.col("mean_premium"), F.col("_std") / F.sqrt("n_days"))
+    return every.join(earned, "factor", "left").select(
+        "factor", F.coalesce("n_days", F.lit(0)).alias("n_days"), "mean_premium", t.alias("t_stat"), "positive_share", "single_premium"
+    )
+
+
+def selection_luck(days: DataFrame, runs: int = 10_000, seed: int = 42) -> DataFrame:
+    """Whether a selection beats random ones of the same size, in one row.
+
+    ``days`` has a row per day: ``trade_date``, ``pool`` (the returns of all instruments to
+    choose from) and ``chosen`` (those of the selected ones); days without a selection
+    don't count.  Every run draws as many instruments from each day's pool, all equally
+    likely, and compounds their mean returns.  A day's draws depend on ``seed`` and the
+    day only, so the result does not depend on how the days are distributed.
+    """
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        growth_of = np.ones(runs)
+        for batch in batches:
+            for day, pool, k in zip(batch["trade_date"], batch["pool"], batch["k"], strict=True):
+                rng = np.random.default_rng([seed, day.toordinal()])
+                for at in range(0, runs, 1000):  # bounds the memory of large pools
+                    order = rng.random((min(1000, runs - at), len(pool)))
+                    picks = np.argpartition(order, k - 1, axis=1)[:, :k]
+                    growth_of[at : at + 1000] *= 1 + pool[picks].mean(1)
+        yield pd.DataFrame({"run": np.arange(runs), "growth": growth_of})
+
+    used = days.where(F.size("chosen") > 0)
+
+    def compounded(returns: str) -> Column:
+        total = F.aggregate(returns, F.lit(0.0), lambda a, x: a + x)
+        return F.product(F.lit(1.0) + total / F.size(returns)) - 1
+
+    facts = used.agg(F.count(F.lit(1)).alias("n_days"), compounded("chosen").alias("strategy_return"), compounded("pool").alias("expected_return"))
+    drawn = used.select("trade_date", "pool", F.size("chosen").alias("k")).mapInPandas(draw, "run int, growth double")
+    luck = attach_row(drawn.groupBy("run").agg((F.product("growth") - 1).alias("ret")), facts)
+    at_least = F.round("ret", 10) >= F.round("strategy_return", 10)
+    spread = luck.agg(
+        F.avg("ret").alias("random_mean"), F.percentile("ret", F.lit(0.05)).alias("random_p05"), F.percentile("ret", F.lit(0.95)).alias("random_p95"),
+        F.avg(at_least.cast("double")).alias("p_value"),
+    )
+    used_days = F.col("n_days") > 0
+    return attach_row(facts, spread).select(
+        "n_days", F.lit(runs).cast("long").alias("n_runs"),
+        *[F.when(used_days, F.col(c)).alias(c) for c in ("strategy_return", "expected_return", "random_mean", "random_p05", "random_p95", "p_value")],
+    )

@@ -39,6 +39,9 @@ def attach_loss_ratio(factors: DataFrame, losses: DataFrame) -> DataFrame:
 
 
 def tag_constituents(bars: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Adds ``etf_code`` to stock bars from a ``(con_code, etf_code)`` map (left join)."""
-    m = mapping.select(F.col("con_code").alias("ts_code"), "etf_code")
+    """Adds ``etf_code`` to stock bars from a ``(con_code, etf_code)`` map (left join).
+
+    A stock mapped to several ETFs keeps one row, with the smallest code.
+    """
+    m = mapping.groupBy(F.col("con_code").alias("ts_code")).agg(F.min("etf_code").alias("etf_code"))
     return bars.join(m, "ts_code", "left")
