@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+#: Largest number of rows, of some tens of bytes each, that is sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def sendable(keys: DataFrame) -> DataFrame:
+    """``keys``, a written table, marked for sending to every executor if it is small enough.
+
+    Beyond ``BROADCAST_ROWS`` rows a join shuffles both sides instead.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

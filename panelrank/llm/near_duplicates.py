@@ -18,11 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelrank.llm.components import connected_components
+from panelrank.llm.expressions import sendable
 from panelrank.llm.shingle_sets import minhash, shingle_sets, text_groups
 from panelrank.session import materialize
 
 TREES, LEVELS, BITS = 10, 4, 16
-BLOCK = 256
+BLOCK = 512
+_NOWHERE = np.iinfo(np.int64).min
 
 
 def prefix_length(threshold: float, recall: float, trees: int = TREES) -> int:
@@ -85,14 +87,22 @@ def _forest(linked: np.ndarray) -> np.ndarray:
         label = least
 
 
-def _compare(threshold: float, prefix: int):
+def _first_common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The smallest value that each row of ``one`` shares with the same row of ``other``."""
+    out = np.full(len(one), np.iinfo(np.int64).max)
+    for column in other.T:
+        shared = (one == column[:, None]) & (one != _NOWHERE)
+        out = np.minimum(out, np.where(shared, one, np.iinfo(np.int64).max).min(1))
+    return out
+
+
+def _compare(threshold: float):
     """Compare the classes of each meeting place; for ``applyInPandas``."""
-    shift = np.int64(BITS * (LEVELS - prefix))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for _, group in rows.groupby("place", sort=False):
-            ids, side, tree = group["set_id"].to_numpy(), group["side"].to_numpy(), int(group["tree"].iloc[0])
+        for _, group in rows.drop_duplicates(["place", "set_id"]).groupby("place", sort=False):
+            ids, side, leader = group["set_id"].to_numpy(), group["side"].to_numpy(), int(group["leader"].iloc[0])
             linked = overlap_links(list(group["shingles"]), threshold)
             np.fill_diagonal(linked, False)
             if (side > 0).any():
@@ -100,10 +110,15 @@ def _compare(threshold: float, prefix: int):
             if not linked.any():
                 continue
             roots = _forest(linked)
-            met = np.stack(group["labels"].to_numpy())[:, :tree] >> shift
-            for t in range(tree):  # a pair counts in the first tree where it meets
-                linked &= met[:, t][:, None] != met[:, t][None, :]
-            links = linked @ group["copies"].to_numpy()
+            widest = max(map(len, group["leaders"]))
+            leaders = np.stack([np.pad(x, (0, widest - len(x)), constant_values=_NOWHERE) for x in group["leaders"]])
+            copies, links = group["copies"].to_numpy(), np.zeros(len(ids), np.int64)
+            a, b = np.nonzero(np.triu(linked))
+            for at in range(0, len(a), 100_000):  # a pair counts at the first leader that both have met
+                i, j = a[at : at + 100_000], b[at : at + 100_000]
+                counts = _first_common(leaders[i], leaders[j]) == leader
+                np.add.at(links, i[counts], copies[j[counts]])
+                np.add.at(links, j[counts], copies[i[counts]])
             out.append(pd.DataFrame({"set_id": ids, "root": ids[roots], "links": links}))
         return pd.concat(out) if out else pd.DataFrame({"set_id": [], "root": [], "links": []}, dtype="int64")
 
@@ -125,36 +140,42 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, rec
     """
     signed = _signatures(docs, words)
     prefix = prefix_length(threshold, recall)
-    classes = signed.where("set_id is not null").groupBy("set_id", "labels").agg(
-        F.count("*").alias("copies"), F.min("text_hash").alias("text_hash")
-    )
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    classes = signed.where("set_id is not null").groupBy("set_id", "labels").agg(F.count("*").alias("copies"), F.min(rank).alias("first"))
+    classes = materialize(classes, "classes")
     own = F.expr(f"transform(labels, (x, i) -> struct(i as tree, shiftright(x, {BITS * (LEVELS - prefix)}) as prefix))")
     members = classes.select("set_id", F.explode(own).alias("at")).select("set_id", "at.*")
-    crowds = members.groupBy("tree", "prefix").agg(F.count("*").alias("n")).where("n > 1")
-    met = materialize(members.join(crowds, ["tree", "prefix"]), "met")
-
-    @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([s.view(np.int64) for part in text_groups(texts) for s in shingle_sets(list(texts.iloc[part]), words)], dtype=object)
-
-    wanted = classes.join(met.select("set_id").distinct(), "set_id")
-    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash").dropDuplicates(["set_id"])
-    sets = materialize(texts.select("set_id", "labels", "copies", shingles("text").alias("shingles")), "sets")
 
+    # All who share a prefix meet at its smallest member.  Copies share most of their
+    # prefixes, so they have few leaders, and their shingles are sent to each of them once.
+    crowds = members.groupBy("tree", "prefix").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    led = materialize(members.join(crowds, ["tree", "prefix"]).select("set_id", "leader").distinct(), "led")
     # A crowd of up to BLOCK classes is one place.  A larger one is cut into blocks, and
     # each class goes to the places where its block meets itself and every other block.
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    placed = met.withColumn("blocks", blocks).withColumn("block", F.expr("cast(pmod(xxhash64(set_id), blocks) as int)"))
+    blocks = led.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = led.join(blocks, "leader").withColumn("block", F.expr("cast(pmod(xxhash64(set_id), blocks) as int)"))
     placed = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "set_id",
-        "tree",
-        F.xxhash64("tree", "prefix", F.least("block", "other"), F.greatest("block", "other")).alias("place"),
+        "leader",
+        F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other")).alias("place"),
         F.expr("case when block = other then 0 when block < other then 1 else 2 end").alias("side"),
-        F.when(F.col("blocks") > 1, F.xxhash64("tree", "prefix", F.least("block", "other"), F.greatest("block", "other")))
-        .otherwise(F.pmod(F.xxhash64("tree", "prefix"), F.lit(max(1, met.count() // 2000))))
-        .alias("bin"),
     )
-    found = placed.join(sets, "set_id").groupBy("bin").applyInPandas(_compare(threshold, prefix), "set_id long, root long, links long")
+    wanted = placed.groupBy("set_id").agg(
+        F.collect_set("leader").alias("leaders"), F.collect_list(F.struct("leader", "place", "side")).alias("places")
+    )
+    wanted = wanted.join(classes, "set_id").select("set_id", "copies", "leaders", "places", F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+    wanted = sendable(materialize(wanted, "wanted"))
+
+    @F.pandas_udf("array<long>")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([s.view(np.int64) for part in text_groups(texts) for s in shingle_sets(list(texts.iloc[part]), words)], dtype=object)
+
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+    sets = texts.select("set_id", "copies", "leaders", "places", shingles("text").alias("shingles"))
+    sets = sets.select("set_id", "copies", "leaders", "shingles", F.inline("places"))
+    bins = F.pmod("place", F.lit(max(1, led.count() // 500)))
+    found = sets.groupBy(bins.alias("bin")).applyInPandas(_compare(threshold), "set_id long, root long, links long")
     found = materialize(found, "links")
 
     groups = connected_components(found.where("set_id <> root").select(F.col("set_id").alias("a"), F.col("root").alias("b")))
@@ -165,7 +186,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, rec
         F.coalesce("component", "set_id").alias("component"),
         (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
     )
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     joined = signed.drop("labels").join(facts, "set_id", "left")
     first = joined.where("component is not null").groupBy("component").agg(F.min(rank).alias("first"))
     return joined.join(first, "component", "left").select(
@@ -183,7 +203,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
         F.first("kept").alias("kept"), F.count("*").alias("repeats")
     )
     judged = judged.where("not kept or repeats > 1").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "kept")
-    judged = judged.withColumnRenamed("kept", "_kept")
+    judged = sendable(materialize(judged.withColumnRenamed("kept", "_kept"), "judged"))
     rows = docs.select(F.struct("*").alias("row")).select("row", F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("hash"))
     rows = rows.join(judged, F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")), "left")
     alone = rows.where("_kept is null").select("row.*")

@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
 MODEL_FILE = "piece_bpe_32k.model"
 _SEGMENT = re.compile(r" {0,16}(?:\w{1,48}|[^\w ]{1,48})| {1,48}")
@@ -69,6 +71,10 @@ class Vocabulary:
             maybe[hashes >> np.uint64(46)] = True
             self.by_length.append((maybe, hashes[order], ids[order], weights[order]))
 
+    def text(self, pieces: np.ndarray) -> str:
+        """The text that piece ids stand for."""
+        return b"".join([self.bytes[i] for i in pieces.tolist()]).decode("utf-8", "surrogatepass")
+
     def find(self, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which of ``hashes`` belong to pieces of this length, the pieces and their weights."""
         maybe, known, ids, weights = self.by_length[length - 1]
@@ -100,6 +106,7 @@ def _lattices(segments: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     for place, n in enumerate(alive.tolist()):
         codes.append(joined[first[:n] + place].astype(np.uint64))
         hashes, total = np.zeros(n, np.uint64), np.zeros(n)
+        sums = np.zeros((n, min(place + 1, vocabulary.longest)))  # far beyond the range of single precision
         rows = slice(starts[place], starts[place + 1])
         for length in range(1, min(place + 1, vocabulary.longest) + 1):
             hashes += codes[place - length + 1][:n] * _POWERS[length - 1]
@@ -110,9 +117,9 @@ def _lattices(segments: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
                 bare = np.setdiff1d(np.arange(n), hit, assume_unique=True)
                 total[bare] = 1e-3 * forward[place][bare]
                 pieces[rows, 0][bare] = -codes[place][bare].astype(np.int32)
-            chances[rows, length - 1] = total
+            sums[:, length - 1] = total
         forward.append(total)
-        chances[rows] /= total[:, None]
+        chances[rows, :length] = sums / total[:, None]
         chances[rows, length - 1 :] = 1.0
     return starts, pieces, chances
 
@@ -166,12 +173,12 @@ def _with_bytes(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return np.fromiter(chain.from_iterable(parts), np.int32)
 
 
-def _groups(texts: pd.Series, most_chars: int = 700_000) -> Iterator[slice]:
-    """Runs of rows that together hold about ``most_chars`` characters."""
+def _groups(sizes: Sequence[int], most_chars: int = 700_000) -> Iterator[slice]:
+    """Runs of texts of these ``sizes`` that together hold about ``most_chars`` characters."""
     start = held = 0
-    for i, text in enumerate(texts, 1):
-        held += len(text)
-        if held >= most_chars or i == len(texts):
+    for i, size in enumerate(sizes, 1):
+        held += size
+        if held >= most_chars or i == len(sizes):
             yield slice(start, i)
             start, held = i, 0
 
@@ -186,7 +193,7 @@ def encode_column(text: Column, key: Column, model: str, alpha: float = 1.0) ->
         vocabulary = Vocabulary(proto, alpha)
         for texts, seeds in batches:
             known, seeds, out = texts.fillna(""), seeds.to_numpy(np.int64), []
-            for part in _groups(known):
+            for part in _groups(list(map(len, known))):
                 out += sample_pieces(list(known.iloc[part]), seeds[part], vocabulary)
             yield pd.Series([None if missing else ids for ids, missing in zip(out, texts.isna(), strict=True)], dtype=object)
 
@@ -200,26 +207,55 @@ def decode_column(pieces: Column, model: str) -> Column:
 
     @F.pandas_udf(StringType())
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = Vocabulary(proto).bytes
+        vocabulary = Vocabulary(proto)
         for batch in batches:
-            yield batch.map(lambda ids: None if ids is None else b"".join([known[i] for i in ids.tolist()]).decode("utf-8", "surrogatepass"))
+            yield batch.map(lambda ids: None if ids is None else vocabulary.text(ids))
 
     return decode(pieces)
 
 
-def encode_documents(docs: DataFrame, model: str | None = None, alpha: float = 1.0) -> DataFrame:
+def encode_documents(docs: DataFrame, model: str | None = None, alpha: float = 1.0, check: bool = False) -> DataFrame:
     """Add ``pieces`` and ``n_pieces`` to ``docs`` (doc_id, text), replacing columns of those names.
 
     The row key that seeds the draw is ``doc_id``, so equal texts of different
     documents are cut differently and a rerun cuts each text as before.  An empty text
-    has no pieces; a null text has null.
+    has no pieces; a null text has null.  With ``check`` the pieces are decoded at once,
+    and ``lossless`` says whether that gives back the text.
+
+    Rows go on as soon as their part of a batch is done, which bounds the memory.
     """
-    pieces = encode_column(F.col("text"), F.col("doc_id"), model or default_model(), alpha)
-    return docs.withColumn("pieces", pieces).withColumn("n_pieces", F.when(F.col("pieces").isNotNull(), F.size("pieces")))
+    with open(model or default_model(), "rb") as file:
+        proto = file.read()
+    added = {"pieces": ArrayType(IntegerType()), "n_pieces": IntegerType()} | ({"lossless": BooleanType()} if check else {})
+    kept = docs.drop(*added)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(proto, alpha)
+        for batch in batches:
+            seeds = batch.column(batch.num_columns - 1).to_numpy()
+            column = batch.column(batch.schema.get_field_index("text"))
+            for part in _groups(pc.fill_null(pc.utf8_length(column), 0).to_pylist()):
+                rows = batch.slice(part.start, part.stop - part.start)
+                own = column.slice(part.start, rows.num_rows)
+                texts = [t or "" for t in own.to_pylist()]
+                pieces = sample_pieces(texts, seeds[part], vocabulary)
+                sizes = np.fromiter(map(len, pieces), np.int32, len(pieces))
+                missing = own.is_null()
+                values = pa.array(np.concatenate(pieces), pa.int32())
+                ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+                new = [pa.ListArray.from_arrays(ends, values, mask=missing), pc.if_else(missing, None, pa.array(sizes))]
+                if check:
+                    new.append(pa.array([vocabulary.text(ids) == text for ids, text in zip(pieces, texts, strict=True)]))
+                columns = rows.columns[:-1] + new
+                yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names[:-1], *added])
+
+    schema = StructType(kept.schema.fields)
+    for name, kind in added.items():
+        schema.add(name, kind)
+    return kept.select("*", F.xxhash64("doc_id").alias("_seed")).mapInArrow(encode, schema)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored document as sampled pieces, and whether they decode to its exact text."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    exact = decode_column(F.col("pieces"), default_model()).eqNullSafe(F.col("text"))
-    return encode_documents(docs).select("doc_id", "n_pieces", "pieces", exact.alias("lossless"))
+    return encode_documents(docs, check=True).select("doc_id", "n_pieces", "pieces", "lossless")

@@ -115,6 +115,9 @@ def test_near_duplicates_match_all_pairs(spark):
     groups = {}
     for i, j in alike:
         groups.setdefault(i, {i}).add(j)
+    smallest = {i: min((rows[j][0] is None, rows[j][0] or 0) for j in own) for i, own in groups.items()}
+    expected = sorted((r[0] or 0, smallest[i][1] if i in smallest else r[0] or 0) for i, r in enumerate(rows))
+    assert sorted((r.doc_id or 0, r.group_id or 0) for r in found.collect()) == expected
     assert len(kept) <= len(rows) and {4, 1, 2, 3, 5, 6} <= {r.doc_id for r in kept} and sum(r.doc_id == 4 for r in kept) == 1
 
 
@@ -127,14 +130,45 @@ def test_large_groups_are_compared_block_by_block(spark, monkeypatch):
 
 def test_benchmark_passages_match_a_word_by_word_search(spark):
     item = " ".join(f"i{k}" for k in range(14))
-    items = [("a", item), ("b", "Two words"), ("c", None), ("d", "..."), ("a2", item.upper())]
-    rows = ODD + [(20, f"x, {item[3:]} y"), (21, "so two-WORDS, two words"), (22, " ".join(item.split()[:9]))]
+    items = [("a", item), ("b", "Two words"), ("c", None), ("d", "..."), ("a2", item.upper()), (None, "no name but nine words of its own here")]
+    rows = ODD + [(23, "no name but nine words of its own here"), (20, f"x, {item[3:]} y"), (21, "so two-WORDS, two words"), (22, " ".join(item.split()[:9]))]
     found = decontamination.find_benchmark_passages(documents(spark, rows), spark.createDataFrame(items, "item_id string, text string"))
     hits = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect() if r.contaminated}
-    assert hits == {20: (15, 13, ["a", "a2"]), 21: (5, 4, ["b"])}
+    assert hits == {20: (15, 13, ["a", "a2"]), 21: (5, 4, ["b"]), 23: (9, 9, [])}
     assert found.count() == len(rows)
 
 
+def test_passages_in_repetitive_texts_match_brute_force(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+
+    def words(n, kinds):
+        return [f"w{k}" for k in rng.integers(0, kinds, n)]
+
+    items = {f"i{k}": words(rng.integers(3, 40), rng.choice([1, 2, 3, 50])) for k in range(30)}
+    texts = {}
+    for k in range(60):
+        parts = [words(rng.integers(0, 15), rng.choice([1, 2, 3, 50])) for _ in range(4)]
+        own = items[f"i{rng.integers(0, 30)}"]
+        texts[k] = [w for part in (*parts[:2], own[rng.integers(0, 3) :], *parts[2:]) for w in part]
+    expected = {}
+    for k, text in texts.items():
+        hit, found = set(), set()
+        for name, item in items.items():
+            n = min(10, len(item))
+            windows = {tuple(item[i : i + n]) for i in range(len(item) - n + 1)}
+            for i in range(len(text) - n + 1):
+                if tuple(text[i : i + n]) in windows:
+                    hit |= set(range(i, i + n))
+                    found.add(name)
+        expected[k] = (len(text), len(hit), sorted(found))
+    docs = documents(spark, [(k, " ".join(t)) for k, t in texts.items()])
+    benchmark = spark.createDataFrame([(k, ", ".join(t)) for k, t in items.items()], "item_id string, text string")
+    for most in (1_000_000, 0):  # fingerprints sent to the texts, and the other way round
+        monkeypatch.setattr(decontamination, "BROADCAST_ROWS", most)
+        rows = decontamination.find_benchmark_passages(docs, benchmark).collect()
+        assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == expected
+
+
 def test_pieces_decode_to_the_exact_text_and_follow_the_key(spark):
     model = piece_sampling.default_model()
     docs = documents(spark, ODD + [(7, "understated conversations " * 50), (8, "understated conversations " * 50)])
@@ -146,6 +180,14 @@ def test_pieces_decode_to_the_exact_text_and_follow_the_key(spark):
     assert len({tuple(r.pieces) for r in rows if r.doc_id in (7, 8)}) == 2
 
 
+def test_long_runs_of_rare_pieces_are_kept():
+    with open(piece_sampling.default_model(), "rb") as file:
+        vocabulary = piece_sampling.Vocabulary(file.read())
+    texts = [hashlib.sha256(bytes([k])).hexdigest() * 2 for k in range(200)] + ["ßđłøþ" * 30, "0" * 500]
+    pieces = piece_sampling.sample_pieces(texts, np.arange(len(texts)), vocabulary)
+    assert [vocabulary.text(ids) for ids in pieces] == texts
+
+
 def test_segmentations_are_drawn_in_proportion_to_their_weight():
     with open(piece_sampling.default_model(), "rb") as file:
         vocabulary = piece_sampling.Vocabulary(file.read())
