@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelrank.llm.decontamination import find_benchmark_passages
+from panelrank.llm.expressions import sendable
 from panelrank.llm.fuzzy_lines import remove_repeated_lines
 from panelrank.llm.near_duplicates import drop_near_duplicates
 from panelrank.llm.piece_sampling import encode_documents
@@ -35,8 +36,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold a passage of the benchmark go."""
     found = find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    found = found.where("contaminated").select("text_hash").distinct()
-    return docs.join(found, F.xxhash64(docs["text"]) == found["text_hash"], "left_anti")
+    found = found.where("contaminated").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    found = sendable(materialize(found, "contaminated"))
+    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
