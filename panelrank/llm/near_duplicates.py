@@ -13,6 +13,8 @@ rows, and a group returns links counted per class and a spanning forest, never p
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -42,6 +44,16 @@ def tree_labels(shingles: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(values << shifts, axis=1).view(np.int64)
 
 
+def least_matches(threshold: float, miss: float = 1e-6, hashes: int = TREES * LEVELS) -> int:
+    """How many MinHash values a pair at ``threshold`` shares at least, but for a chance of ``miss``."""
+    total = 0.0
+    for shared in range(hashes):
+        total += math.comb(hashes, shared) * threshold**shared * (1 - threshold) ** (hashes - shared)
+        if total > miss:
+            return shared
+    return hashes
+
+
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id, text_hash, set_id, labels``; the last two are null for texts without words."""
 
@@ -58,6 +70,26 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     return materialize(signed.select("doc_id", "text_hash", "s.set_id", "s.labels"), "signatures")
 
 
+def _promising(least: int):
+    """The classes of each meeting place that share ``least`` MinHash values with another one there; for ``applyInPandas``."""
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        kept = []
+        for _, group in rows.groupby("place", sort=False):
+            values, side = np.stack(group["labels"].to_numpy()).view(np.uint16), group["side"].to_numpy()
+            same = np.zeros((len(group), len(group)), np.uint8)
+            for column in values.T:
+                same += column[:, None] == column[None, :]
+            near = same >= least
+            np.fill_diagonal(near, False)
+            if (side > 0).any():
+                near &= side[:, None] != side[None, :]
+            kept.append(group[near.any(1)])
+        return pd.concat(kept)[["set_id", "leader", "place", "side"]]
+
+    return choose
+
+
 def overlap_links(shingles: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which pairs of sets have a Jaccard similarity of at least ``threshold``, as a matrix."""
     sizes = np.fromiter(map(len, shingles), np.int64, len(shingles))
@@ -160,7 +192,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, rec
         F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other")).alias("place"),
         F.expr("case when block = other then 0 when block < other then 1 else 2 end").alias("side"),
     )
-    wanted = placed.groupBy("set_id").agg(
+    bins = F.pmod("place", F.lit(max(1, led.count() // 500))).alias("bin")
+    # Many meet by chance.  The signatures, which are small, tell who may have a partner.
+    signed_places = placed.join(classes.select("set_id", "labels"), "set_id").groupBy(bins)
+    places = signed_places.applyInPandas(_promising(least_matches(threshold)), "set_id long, leader long, place long, side int")
+    wanted = places.groupBy("set_id").agg(
         F.collect_set("leader").alias("leaders"), F.collect_list(F.struct("leader", "place", "side")).alias("places")
     )
     wanted = wanted.join(classes, "set_id").select("set_id", "copies", "leaders", "places", F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
@@ -174,8 +210,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, rec
     texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
     sets = texts.select("set_id", "copies", "leaders", "places", shingles("text").alias("shingles"))
     sets = sets.select("set_id", "copies", "leaders", "shingles", F.inline("places"))
-    bins = F.pmod("place", F.lit(max(1, led.count() // 500)))
-    found = sets.groupBy(bins.alias("bin")).applyInPandas(_compare(threshold), "set_id long, root long, links long")
+    found = sets.groupBy(bins).applyInPandas(_compare(threshold), "set_id long, root long, links long")
     found = materialize(found, "links")
 
     groups = connected_components(found.where("set_id <> root").select(F.col("set_id").alias("a"), F.col("root").alias("b")))
