@@ -5,8 +5,9 @@ band of the signature are candidates; their exact Jaccard similarity decides.  L
 lines form components, and one line of each stays.
 
 Everything runs as DataFrame operations.  Members of a band are compared with its
-smallest and largest member first, and with each other only where that leaves them in
-different components, so a large family of copies costs time in proportion to its size.
+smallest and largest member first.  Where that leaves them in different components, they
+are compared with each other only if they share some of their rarest shingles, as similar
+lines must, so a large family of copies costs time in proportion to its size.
 """
 
 from __future__ import annotations
@@ -71,6 +72,28 @@ def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     return pairs.where(both >= threshold * (F.col("size_a") + F.col("size_b") - both)).select("a", "b")
 
 
+def _sharing_rare_shingles(apart: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of ``apart`` (id, component) in different components that can be similar.
+
+    A set may lack up to ``1 - threshold`` of its shingles in a similar one.  So one
+    more than these, taken from its rarest, must hold a shingle that is among the rarest
+    of the other as well.  No similar pair is lost, and lines that only share common
+    phrases never meet.
+    """
+    own = apart.join(lines, "id").select("id", "component", "size", F.explode(_shingle_set(F.col("line"))).alias("shingle"))
+    own = materialize(own, "line_shingles")
+    counts = own.groupBy("shingle").agg(F.count("*").alias("n"))
+    # A shingle that no other line has can't lead to a pair, but takes its place among the rarest.
+    ranked = own.join(counts, "shingle").groupBy("id", "component", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+    rarest = F.slice("all", F.lit(1), (F.col("size") - F.ceil(threshold * F.col("size") - 1e-9) + 1).cast("int"))
+    rare = ranked.select("id", "component", "size", F.explode(F.filter(rarest, lambda x: x["n"] > 1)).alias("s")).select("id", "component", "size", "s.shingle")
+    rare = materialize(rare, "rare_shingles")
+    other = rare.withColumnsRenamed({c: f"other_{c}" for c in ("id", "size", "component")})
+    close = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
+    pairs = rare.join(other, "shingle").where((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component")) & close)
+    return pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
+
+
 def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20) -> DataFrame:
     """``id, component`` of the lines that are similar to another, different line.
 
@@ -90,12 +113,8 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20)
     apart = members.where("n > 3").select("band", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
     apart = apart.select("band", "id", F.coalesce("component", "id").alias("component"))
     split = apart.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = apart.join(split.select("band"), "band", "left_semi").join(texts.select("id", "size"), "id")
-    other = apart.withColumnsRenamed({c: f"other_{c}" for c in ("id", "size", "component")})
-    close = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
-    rest = apart.join(other, "band").where((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component")) & close)
-    more = _similar(rest.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), texts, threshold)
-    more = materialize(more, "line_links")
+    apart = apart.join(split.select("band"), "band", "left_semi").select("id", "component").distinct()
+    more = materialize(_similar(_sharing_rare_shingles(apart, texts, threshold), texts, threshold), "line_links")
     if not more.isEmpty():
         joined = connected_components(more.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     return joined.withColumnRenamed("node", "id")

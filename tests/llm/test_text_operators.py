@@ -93,6 +93,32 @@ def test_repetitive_lines_are_compared_however_long(spark):
     assert {r.doc_id: r.removed_lines for r in found} == {i: int(i % 10 == 2) for i, _ in rows}
 
 
+def test_line_groups_match_all_pairs(spark):
+    rng, lines = np.random.default_rng(12), []
+    for k in range(6):  # families of a phrase with words changed more and more
+        words = [f"{k}{a}" for a in rng.integers(100, 999, 30)]
+        for _ in range(25):
+            lines.append(" ".join(words))
+            words = list(words)
+            for at in rng.integers(0, 30, rng.integers(0, 3)):
+                words[at] = str(rng.integers(100, 999))
+    lines = sorted(set(lines))
+    sets = [{line[i : i + 8] for i in range(len(line) - 7)} for line in lines]
+    group = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                group = [group[j] if g == group[i] else g for g in group]
+    docs = documents(spark, [(i, line) for i, line in enumerate(lines)])
+    ids = {r.id: r.doc_id for r in docs.select("doc_id", F.xxhash64("text").alias("id")).collect()}
+    found = {ids[r.id]: r.component for r in fuzzy_lines.line_groups(docs).collect()}
+    members = [{i for i, g in enumerate(group) if g == k} for k in set(group)]
+    grouped = {}
+    for i, component in found.items():
+        grouped.setdefault(component, set()).add(i)
+    assert sorted(map(sorted, grouped.values())) == sorted(sorted(m) for m in members if len(m) > 1)
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng, rows = np.random.default_rng(3), list(ODD)
     for k, text in enumerate(PROSE[2:]):
