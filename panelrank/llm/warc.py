@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pandas as pd
 import pyarrow.fs
@@ -34,16 +36,22 @@ def _dictionary(samples: list[bytes], size: int) -> zstandard.ZstdCompressionDic
         return zstandard.ZstdCompressionDict(b"".join(samples)[-size:], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def _record(page_id: int | None, url: str | None, digest: str, refers_to: int | None, payload: bytes, length: int) -> bytes:
+def _store(target: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a folder and its path there; ``s3a`` is Hadoop's name for ``s3``."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", target))
+
+
+def _record(page_id: int | None, url: str | None, digest: str, refers_to: int | None, payload: bytes, date: str) -> bytes:
     """One WARC/1.1 record; a revisit has the digest of its payload but no block."""
     revisit = refers_to is not None
     fields = [
         ("WARC-Type", "revisit" if revisit else "response"),
         ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"),
+        ("WARC-Date", date),
         ("WARC-Target-URI", "".join((url or "").splitlines())),
         ("WARC-Payload-Digest", f"sha1:{digest}"),
         ("X-Page-ID", "" if page_id is None else page_id),
-        ("X-Payload-Length", length),
+        ("X-Payload-Length", len(payload)),
     ]
     if revisit:
         fields += [
@@ -68,7 +76,12 @@ def _compress(records: list[bytes], dictionary_size: int, sample_bytes: int) ->
 
 
 def write_archives(
-    pages: DataFrame, target: str, archive_bytes: int = 32 << 20, dictionary_size: int = 64 << 10, sample_bytes: int = 4 << 20
+    pages: DataFrame,
+    target: str,
+    archive_bytes: int = 32 << 20,
+    dictionary_size: int = 64 << 10,
+    sample_bytes: int = 4 << 20,
+    date: datetime | None = None,
 ) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as WARC archives in the folder ``target``.
 
@@ -76,11 +89,13 @@ def write_archives(
     payloads, the one with the smallest page_id is a response and the larger ones are
     revisits of it; pages that repeat the smallest page_id are all responses.  A null
     page_id is stored as a response.  An archive holds about ``archive_bytes`` of
-    records, which bounds a task's memory.
+    records, which bounds a task's memory.  ``date`` is when the pages were captured,
+    now if not given.
 
     Returns ``archive, records``: the files that belong to the collection.  A task that
     runs again writes files of other names, so only those listed here count.
     """
+    captured = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
     digests = pages.select("page_id", F.sha1(payload).alias("sha1"))
     originals = digests.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -90,7 +105,7 @@ def write_archives(
     )
 
     def archive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = pyarrow.fs.FileSystem.from_uri(target)
+        store, root = _store(target)
         records: list[bytes] = []
         held = 0
 
@@ -105,7 +120,7 @@ def write_archives(
             for page_id, url, payload, sha1, refers_to in zip(*(batch[c] for c in batch), strict=True):
                 digest = base64.b32encode(bytes.fromhex(sha1)).decode()
                 known = [None if pd.isna(x) else int(x) for x in (page_id, refers_to)]
-                records.append(_record(known[0], url, digest, known[1], payload, len(payload)))
+                records.append(_record(known[0], url, digest, known[1], payload, captured))
                 held += len(records[-1])
                 if held >= archive_bytes:
                     yield flush()
@@ -113,7 +128,7 @@ def write_archives(
         if records:
             yield flush()
 
-    store, root = pyarrow.fs.FileSystem.from_uri(target)
+    store, root = _store(target)
     store.create_dir(root, recursive=True)
     return materialize(rows.mapInPandas(archive, "archive string, records long"), "archives")
 
@@ -150,7 +165,7 @@ def read_archives(archives: DataFrame, target: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, _ = pyarrow.fs.FileSystem.from_uri(target)
+        store, _ = _store(target)
         for batch in batches:
             for path in batch["archive"]:
                 rows = []
@@ -167,7 +182,8 @@ def read_archives(archives: DataFrame, target: str) -> DataFrame:
                 frame = pd.DataFrame(rows, columns=[f.split()[0] for f in WRITTEN.split(", ")])
                 yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    spread = archives.select("archive").repartition(F.col("archive"))
+    # A given number of partitions stays; without it small files would be read by one task.
+    spread = archives.select("archive").repartition(max(1, archives.count()), "archive")
     return spread.mapInPandas(read, WRITTEN)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
@@ -235,7 +236,11 @@ def test_archives_give_back_what_was_written(spark, tmp_path):
     found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_archives(archives, f"file://{tmp_path}").collect()}
     long = len(PROSE[0]) * 50
     assert found == {1: (11, "response", None), 3: (11, "revisit", 1), 2: (0, "response", None), 5: (0, "revisit", 2), None: (2, "response", None), 9: (long, "response", None)}
-    assert len(os.listdir(tmp_path)) >= 2
+    assert len(os.listdir(tmp_path)) >= 2 and warc.read_archives(archives, f"file://{tmp_path}").rdd.getNumPartitions() >= 2
+    digests = {r.page_id: r.payload_digest for r in warc.read_archives(archives, f"file://{tmp_path}").collect()}
+    assert digests == {i: base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode() for i, _, html in pages}
+    fields, block = warc.parse_record(warc._record(1, "u", "D", None, b"x", "2024-01-02T03:04:05Z"))
+    assert (fields["WARC-Date"], block) == ("2024-01-02T03:04:05Z", b"x")
 
 
 def test_toxicity_on_texts_not_seen_in_training(spark):
@@ -264,6 +269,14 @@ def test_base_spans_match_python_patterns(spark):
     assert found[31][:4] == (2, 0, 0, 0) and found[32][:4] == (0, 0, 0, 0) and found[1][4] == ""
 
 
+def test_places_in_texts_with_very_many_matches(spark):
+    # Invented addresses.
+    text = "".join(f"a{k}@b.cc, {'é' * (k % 3)}10.0.0.{k % 300} " for k in range(60_000))
+    found = [m.span() for m in re.finditer(r"a\d+@b\.cc", text)]
+    spans = spark.createDataFrame([(text,)], "text string").select(personal_data.base_spans(F.col("text")).alias("s")).first().s
+    assert [(s.start, s.end) for s in spans if s.kind == 0] == found and len(spans) > 100_000
+
+
 def test_personal_data_in_other_forms_is_added(spark):
     # Invented addresses and numbers.
     rows = []
