@@ -5,9 +5,8 @@ band of the signature are candidates; their exact Jaccard similarity decides.  L
 lines form components, and one line of each stays.
 
 Everything runs as DataFrame operations.  Members of a band are compared with its
-smallest and largest member first.  Where that leaves them in different components, they
-are compared with each other only if they share some of their rarest shingles, as similar
-lines must, so a large family of copies costs time in proportion to its size.
+smallest and largest member first, and with each other only where that leaves them in
+different components, so a large family of copies costs time in proportion to its size.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from panelrank.session import materialize
 
 SHINGLE = 8
 MINIMA = 12
+#: 64-bit integers of the bitmap that stands for a line's shingles; a power of two.
+WORDS = 8
 #: Which minima make up each band.  No two bands share more than one.
 BANDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (9, 10, 11), (0, 3, 6), (1, 4, 9), (2, 7, 10), (5, 8, 11))
 
@@ -57,43 +58,42 @@ def _shingle_set(line: Column) -> Column:
     return let(F.encode(line, "UTF-16BE"), hashes)
 
 
+def _bits(hashes: Column) -> Column:
+    """``WORDS`` integers in which each hash sets one bit."""
+
+    def word(k: Column) -> Column:
+        own = F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(WORDS - 1)) == k)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda held, h: held.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), word)
+
+
+def _can_be_similar(threshold: float) -> Column:
+    """Whether the sizes and bits of two sets leave it open that they are similar.
+
+    Two bits that differ come from at least one shingle that only one set has, so the number
+    of differing bits never exceeds that of differing shingles.
+    """
+    differ = sum((F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(WORDS)), F.lit(0))
+    most = (1 - threshold) / (1 + threshold) * (F.col("size_a") + F.col("size_b"))
+    return (F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")) & (differ <= most + 1e-6)
+
+
 def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` (a, b) of ``lines`` (id, size, line) whose shingle sets are similar enough.
+    """The ``pairs`` (a, b) of ``lines`` (id, size, bits, line) whose shingle sets are similar enough.
 
-    Pairs whose set sizes rule it out go before the lines are fetched.
+    Pairs whose set sizes or bits rule it out go before the lines are fetched.
     """
-    sizes = lines.select("id", "size")
+    facts = lines.select("id", "size", "bits")
     for side in "ab":
-        pairs = pairs.join(sizes.withColumnsRenamed({"id": side, "size": f"size_{side}"}), side)
-    pairs = pairs.where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
+        pairs = pairs.join(facts.withColumnsRenamed({"id": side, "size": f"size_{side}", "bits": f"bits_{side}"}), side)
+    pairs = pairs.where(_can_be_similar(threshold)).drop("bits_a", "bits_b")
     for side in "ab":
         pairs = pairs.join(lines.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")), side)
     both = F.size(F.array_intersect(_shingle_set(F.col("line_a")), _shingle_set(F.col("line_b"))))
     return pairs.where(both >= threshold * (F.col("size_a") + F.col("size_b") - both)).select("a", "b")
 
 
-def _sharing_rare_shingles(apart: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of ``apart`` (id, component) in different components that can be similar.
-
-    A set may lack up to ``1 - threshold`` of its shingles in a similar one.  So one
-    more than these, taken from its rarest, must hold a shingle that is among the rarest
-    of the other as well.  No similar pair is lost, and lines that only share common
-    phrases never meet.
-    """
-    own = apart.join(lines, "id").select("id", "component", "size", F.explode(_shingle_set(F.col("line"))).alias("shingle"))
-    own = materialize(own, "line_shingles")
-    counts = own.groupBy("shingle").agg(F.count("*").alias("n"))
-    # A shingle that no other line has can't lead to a pair, but takes its place among the rarest.
-    ranked = own.join(counts, "shingle").groupBy("id", "component", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
-    rarest = F.slice("all", F.lit(1), (F.col("size") - F.ceil(threshold * F.col("size") - 1e-9) + 1).cast("int"))
-    rare = ranked.select("id", "component", "size", F.explode(F.filter(rarest, lambda x: x["n"] > 1)).alias("s")).select("id", "component", "size", "s.shingle")
-    rare = materialize(rare, "rare_shingles")
-    other = rare.withColumnsRenamed({c: f"other_{c}" for c in ("id", "size", "component")})
-    close = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
-    pairs = rare.join(other, "shingle").where((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component")) & close)
-    return pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
-
-
 def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20) -> DataFrame:
     """``id, component`` of the lines that are similar to another, different line.
 
@@ -104,7 +104,8 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20)
     crowds = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("n > 1")
     members = materialize(bands.join(crowds, "band"), "line_members")
     texts = lines.select("id", "line").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    texts = materialize(texts.select("id", F.size(_shingle_set(F.col("line"))).alias("size"), "line"), "line_texts")
+    facts = let(_shingle_set(F.col("line")), lambda s: F.struct(F.size(s).alias("size"), _bits(s).alias("bits")))
+    texts = materialize(texts.select("id", facts.alias("f"), "line").select("id", "f.size", "f.bits", "line"), "line_texts")
 
     led = members.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b").distinct()
     links = materialize(_similar(led, texts, threshold), "line_links")
@@ -113,8 +114,12 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20)
     apart = members.where("n > 3").select("band", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
     apart = apart.select("band", "id", F.coalesce("component", "id").alias("component"))
     split = apart.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = apart.join(split.select("band"), "band", "left_semi").select("id", "component").distinct()
-    more = materialize(_similar(_sharing_rare_shingles(apart, texts, threshold), texts, threshold), "line_links")
+    apart = apart.join(split.select("band"), "band", "left_semi").join(texts.select("id", "size"), "id")
+    other = apart.withColumnsRenamed({c: f"other_{c}" for c in ("id", "size", "component")})
+    close = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
+    rest = apart.join(other, "band").where((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component")) & close)
+    more = _similar(rest.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), texts, threshold)
+    more = materialize(more, "line_links")
     if not more.isEmpty():
         joined = connected_components(more.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     return joined.withColumnRenamed("node", "id")
