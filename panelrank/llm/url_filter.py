@@ -63,9 +63,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def alias_links(pages: DataFrame) -> DataFrame:
     """``source, target`` urls of the canonical links and refresh redirects in ``pages`` (url, html).
 
-    Targets may be absolute or relative to the page.  Pages without a url, html or link give no rows.
+    Targets may be absolute or relative to the page.  Links in comments don't count, and
+    ``&amp;`` stands for ``&``.  Pages without a url, html or link give no rows.
     """
-    tag = F.explode(F.regexp_extract_all("html", F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)"), F.lit(1)))
+    seen = F.regexp_replace("html", r"(?s)<!--.*?(?:-->|\z)", "")
+    tag = F.explode(F.regexp_extract_all(seen, F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)"), F.lit(1)))
     quoted = r"""\s*=\s*["']?\s*"""
     canonical = F.when(
         F.col("tag").rlike(rf"(?i)\brel{quoted}canonical\b"),
@@ -79,7 +81,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     site = F.regexp_extract("source", "^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract("source", "^(.*?://[^/?#]*(?:[^?#]*/)?)", 1)
     target = (
-        F.when(link.contains("://"), link)
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
         .when(link.startswith("/"), F.concat(site, link))
         .otherwise(F.concat(F.regexp_replace(folder, "([^/])$", "$1/"), link))
@@ -87,7 +89,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     return (
         pages.where("url like '%://%'")
         .select(F.col("url").alias("source"), tag.alias("tag"))
-        .select("source", F.coalesce(canonical, refresh).alias("link"))
+        .select("source", F.regexp_replace(F.coalesce(canonical, refresh), "(?i)&(amp|#38|#x26);", "&").alias("link"))
         .where("link <> ''")
         .select("source", target.alias("target"))
     )

@@ -58,6 +58,18 @@ def test_blocks_reach_aliases_and_allow_rules_win(spark):
     }
 
 
+def test_links_are_read_as_browsers_do(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        ("http://a.org/x", link.format("/login?next=http://x.net/es/q")),
+        ("http://b.org/x", link.format("http://c.org/?a=1&amp;b=2")),
+        ("http://d.org/x", f"<!-- {link.format('http://x.net/es/')} --><!-- {link.format('http://x.net/fr/')}"),
+        ("http://e.org/x", None),
+    ]
+    found = url_filter.alias_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(map(tuple, found)) == [("http://a.org/x", "http://a.org/login?next=http://x.net/es/q"), ("http://b.org/x", "http://c.org/?a=1&b=2")]
+
+
 def test_main_text_leaves_out_everything_beside_the_article():
     long = "This is the text of a story that was told by one of the people who have seen it all, and it is long."
     page = f"""<html><head><title>t</title><script>var a = "</p>";</script></head><body class="has-sidebar"><header>Top</header>
