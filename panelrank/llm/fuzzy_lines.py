@@ -6,7 +6,8 @@ lines form components, and one line of each stays.
 
 Everything runs as DataFrame operations.  Members of a band are compared with its
 smallest and largest member first, and with each other only where that leaves them in
-different components, so a large family of copies costs time in proportion to its size.
+different components.  Parity sketches of the shingle sets rule out nearly all pairs that
+are not similar inside the joins, so texts are fetched for few others than linked lines.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from panelrank.session import materialize
 
 SHINGLE = 8
 MINIMA = 12
-#: 64-bit integers of the bitmap that stands for a line's shingles; a power of two.
-WORDS = 8
+#: 64-bit integers of the sketch that stands for a line's shingles; a power of two.
+WORDS = 16
 #: Which minima make up each band.  No two bands share more than one.
 BANDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (9, 10, 11), (0, 3, 6), (1, 4, 9), (2, 7, 10), (5, 8, 11))
 
@@ -58,38 +59,31 @@ def _shingle_set(line: Column) -> Column:
     return let(F.encode(line, "UTF-16BE"), hashes)
 
 
-def _bits(hashes: Column) -> Column:
-    """``WORDS`` integers in which each hash sets one bit."""
-
-    def word(k: Column) -> Column:
-        own = F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(WORDS - 1)) == k)
-        return F.aggregate(own, F.lit(0).cast("long"), lambda held, h: held.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), word)
+def _sketches(texts: DataFrame) -> DataFrame:
+    """``id, size, bits``: how many shingles each line has, and ``WORDS`` integers in which each
+    shingle flips one bit."""
+    shingles = texts.select("id", F.explode(_shingle_set(F.col("line"))).alias("h"))
+    flips = shingles.selectExpr("id", f"(h >> 6) & {WORDS - 1} AS word", "shiftleft(1L, CAST(h & 63 AS INT)) AS bit")
+    bits = [F.bit_xor(F.when(F.col("word") == k, F.col("bit")).otherwise(0)).alias(f"w{k}") for k in range(WORDS)]
+    flipped = flips.groupBy("id").agg(F.count("*").cast("int").alias("size"), *bits)
+    return flipped.select("id", "size", F.array(*[f"w{k}" for k in range(WORDS)]).alias("bits"))
 
 
 def _can_be_similar(threshold: float) -> Column:
     """Whether the sizes and bits of two sets leave it open that they are similar.
 
-    Two bits that differ come from at least one shingle that only one set has, so the number
-    of differing bits never exceeds that of differing shingles.
+    Shingles of both sets flip the same bit in both, so a bit differs only through a shingle
+    that one set lacks, and the differing bits never outnumber the differing shingles.
     """
     differ = sum((F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(WORDS)), F.lit(0))
     most = (1 - threshold) / (1 + threshold) * (F.col("size_a") + F.col("size_b"))
     return (F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")) & (differ <= most + 1e-6)
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` (a, b) of ``lines`` (id, size, bits, line) whose shingle sets are similar enough.
-
-    Pairs whose set sizes or bits rule it out go before the lines are fetched.
-    """
-    facts = lines.select("id", "size", "bits")
-    for side in "ab":
-        pairs = pairs.join(facts.withColumnsRenamed({"id": side, "size": f"size_{side}", "bits": f"bits_{side}"}), side)
-    pairs = pairs.where(_can_be_similar(threshold)).drop("bits_a", "bits_b")
+def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (a, b, size_a, size_b) whose lines in ``texts`` (id, line) are similar enough."""
     for side in "ab":
-        pairs = pairs.join(lines.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")), side)
     both = F.size(F.array_intersect(_shingle_set(F.col("line_a")), _shingle_set(F.col("line_b"))))
     return pairs.where(both >= threshold * (F.col("size_a") + F.col("size_b") - both)).select("a", "b")
 
@@ -104,22 +98,23 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20)
     crowds = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("n > 1")
     members = materialize(bands.join(crowds, "band"), "line_members")
     texts = lines.select("id", "line").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    facts = let(_shingle_set(F.col("line")), lambda s: F.struct(F.size(s).alias("size"), _bits(s).alias("bits")))
-    texts = materialize(texts.select("id", facts.alias("f"), "line").select("id", "f.size", "f.bits", "line"), "line_texts")
+    texts = materialize(texts, "line_texts")
+    sketches = materialize(_sketches(texts), "line_sketches")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumnsRenamed({"id": name} | {c: f"{c}_{name}" for c in rows.columns if c not in ("id", "band")})
 
     led = members.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b").distinct()
-    links = materialize(_similar(led, texts, threshold), "line_links")
+    led = led.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").where(_can_be_similar(threshold))
+    links = materialize(_similar(led.select("a", "b", "size_a", "size_b"), texts, threshold), "line_links")
     joined = connected_components(links)
 
     apart = members.where("n > 3").select("band", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
     apart = apart.select("band", "id", F.coalesce("component", "id").alias("component"))
     split = apart.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = apart.join(split.select("band"), "band", "left_semi").join(texts.select("id", "size"), "id")
-    other = apart.withColumnsRenamed({c: f"other_{c}" for c in ("id", "size", "component")})
-    close = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
-    rest = apart.join(other, "band").where((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component")) & close)
-    more = _similar(rest.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), texts, threshold)
-    more = materialize(more, "line_links")
+    apart = apart.join(split.select("band"), "band", "left_semi").join(sketches, "id")
+    rest = side(apart, "a").join(side(apart, "b"), "band").where("a < b and component_a <> component_b").where(_can_be_similar(threshold))
+    more = materialize(_similar(rest.select("a", "b", "size_a", "size_b").distinct(), texts, threshold), "line_links")
     if not more.isEmpty():
         joined = connected_components(more.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     return joined.withColumnRenamed("node", "id")
