@@ -34,15 +34,16 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _RAW_TAGS = frozenset("script style textarea title noscript template iframe svg math object audio video canvas xmp".split())
 _SIDE_TAGS = frozenset("nav footer aside form menu dialog button select fieldset".split())
 _SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|disqus|footer|gdpr|"
+    r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|disqus|footer|gdpr|"
     r"header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|recommended|"
     r"related|replies|reply|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widget|"
-    r"complementary|contentinfo|dialog)(?:$|[\s_-])",
+    r"complementary|contentinfo|dialog)(?=$|[\s_-])",
     re.I,
 )
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ARTICLE = re.compile(r"<(?:article|main)(?=[\s/>])", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -61,15 +62,40 @@ def _is_side(tag: str, attributes: str, in_article: bool) -> bool:
     if not attributes.strip() or tag in ("html", "body"):
         return False
     names = " ".join("".join(m) for m in _NAMED.findall(attributes))
-    return bool(_SIDE_NAMES.search(names) or _HIDDEN.search(attributes))
+    sides = {name.lower() for name in _SIDE_NAMES.findall(names)}
+    if in_article:
+        sides.discard("header")  # an article's own header holds its title
+    return bool(sides or _HIDDEN.search(attributes))
+
+
+def _article_wrappers(page: str) -> set[int]:
+    """Where the contents of the forms and plain containers around the page's first article begin."""
+    article = _ARTICLE.search(page)
+    if not article:
+        return set()
+    opened: dict[str, list[int]] = {"form": [], "div": [], "section": []}
+    for found in _TOKEN.finditer(page, 0, article.start()):
+        starts = opened.get((found[2] or found[5] or "").lower())
+        if starts is None:
+            continue
+        if not (found[1] or found[4]):
+            starts.append(found.end())
+        elif starts:
+            starts.pop()
+    return {start for starts in opened.values() for start in starts}
 
 
 def page_blocks(page: str) -> Iterator[Block]:
-    """The non-empty blocks of a page outside scripts, styles and side elements, in page order."""
+    """The non-empty blocks of a page outside scripts, styles and side elements, in page order.
+
+    A form or a plain container around the page's first article is never a side element,
+    whatever its name.
+    """
     parts: list[str] = []
     linked = article = anchor = side_depth = at = 0
     side = ""  # the element being left out
     end = len(page)
+    wrappers = _article_wrappers(page)
 
     def block() -> Iterator[Block]:
         nonlocal linked
@@ -112,7 +138,7 @@ def page_blocks(page: str) -> Iterator[Block]:
             anchor -= tag == "a" and anchor > 0
             article -= tag in ("article", "main") and article > 0
         elif tag not in _VOID_TAGS:
-            if _is_side(tag, attributes, article > 0):
+            if _is_side(tag, attributes, article > 0) and (at not in wrappers or _HIDDEN.search(attributes)):
                 side, side_depth = tag, 1
                 continue
             anchor += tag == "a"

@@ -81,6 +81,15 @@ def test_main_text_leaves_out_everything_beside_the_article():
     assert [main_text.extract_text(x) for x in (None, "", "<p", "<script>x")] == [""] * 4
 
 
+def test_containers_and_headers_of_an_article_stay():
+    long = "This is the text of a story that was told by one of the people who have seen it all, and it is long."
+    article = f'<article><header class="entry-header"><h1>Title</h1></header><p>{long}</p></article>'
+    for start, end in (("<form action='/'>", "</form>"), ('<div class="content-sidebar-wrap"><div>x</div>', "</div>")):
+        page = f'<div class="sidebar"><div>{long}</div></div>{start}{article}{end}<div class="comments"><article>{long}</article></div>'
+        assert main_text.extract_text(page) == f"Title\n{long}"
+    assert main_text.extract_text(f'<div class="share">{long}</div><p>{long}') == long
+
+
 def test_line_dedup_keeps_the_first_of_equal_and_similar_lines(spark):
     edited = PROSE[0].replace("w37", "w38", 1)
     rows = ODD + [(10, f"{PROSE[2]}\n- a\n{edited}"), (11, f"{PROSE[2]}\n- a\nonly here, a line of its own"), (12, PROSE[2])]
