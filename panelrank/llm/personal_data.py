@@ -61,6 +61,8 @@ FORMS = {
 _FOUND = "array<struct<start:int,match:string>>"
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 FEATURES = ("digits", "length", "groups", "others", "plus", "at", "dots", "digit_share", "spaces_around", "digits_near", "leading_zero", "card_check")
+#: Rows of distinct features that one task reads while the trees grow.
+KINDS_A_TASK = 100_000
 _MARK = "\x01"
 _AT = r"@|[(\[]at[)\]]"
 
@@ -218,13 +220,16 @@ def _scored(trees: GBTClassificationModel, spans: DataFrame) -> DataFrame:
     return rows.withColumn("chance", vector_to_array("probability")[1])
 
 
-def fit_trees(spans: DataFrame, most_rows: int = 20_000) -> tuple[GBTClassificationModel, float] | None:
+def fit_trees(spans: DataFrame) -> tuple[GBTClassificationModel, float] | None:
     """Boosted trees that tell rewritten base spans from other candidates, and their threshold.
 
-    They see at most ``most_rows`` candidates of either kind, the first by a hash.  Those of
-    a quarter of the texts are held back.  The threshold is where the share of rewritten
-    spans that pass exceeds that of the others the most on them.  Personal data among the
-    others lowers that difference alike at each threshold, so it doesn't move the best one.
+    They learn from all candidates, but for those of a quarter of the texts, which are held
+    back.  The threshold is where the share of rewritten spans that pass exceeds that of the
+    others the most on them.  Personal data among the others lowers that difference alike at
+    each threshold, so it doesn't move the best one.
+
+    Candidates with the same features are one row with their number as its weight, so the
+    trees read far fewer rows than there are candidates.
 
     None if the candidates of either part are all of one kind.
     """
@@ -232,17 +237,18 @@ def fit_trees(spans: DataFrame, most_rows: int = 20_000) -> tuple[GBTClassificat
         F.coalesce("example", F.when(F.col("card_check") == 0, 0.0)).alias("label"),
         *FEATURES,
         (F.pmod(F.xxhash64("text_hash"), F.lit(4)) == 0).alias("held_back"),
-        F.xxhash64("text_hash", "start", "kind").alias("h"),
     )
-    sample = [rows.where(F.col("label") == y).orderBy("h").limit(most_rows) for y in (0, 1)]
-    sample = materialize(sample[0].unionByName(sample[1]), "span_sample")
-    if sample.select("label", "held_back").distinct().count() < 4:
+    kinds = rows.where("label is not null").groupBy("label", "held_back", *FEATURES).agg(F.count("*").cast("double").alias("n"))
+    kinds = materialize(kinds, "span_kinds")
+    if kinds.select("label", "held_back").distinct().count() < 4:
         return None
-    known = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample.where("not held_back"))
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(known.select("label", "features").coalesce(1))
+    known = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(kinds.where("not held_back"))
+    # Few partitions in a fixed order: sums of fractions, and so the trees, don't change from run to run.
+    known = known.coalesce(1 + known.count() // KINDS_A_TASK).sortWithinPartitions("label", *FEATURES)
+    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=1, weightCol="n").fit(known.select("label", "features", "n"))
 
-    steps = _scored(trees, sample.where("held_back")).groupBy(F.floor(F.col("chance") * 1000).alias("step"))
-    steps = steps.agg(F.sum("label").alias("rewritten"), F.sum(1 - F.col("label")).alias("others")).orderBy(F.desc("step")).collect()
+    steps = _scored(trees, kinds.where("held_back")).groupBy(F.floor(F.col("chance") * 1000).alias("step"))
+    steps = steps.agg(F.sum(F.col("n") * F.col("label")).alias("rewritten"), F.sum(F.col("n") * (1 - F.col("label"))).alias("others")).orderBy(F.desc("step")).collect()
     totals = [sum(r[name] for r in steps) for name in ("rewritten", "others")]
     best, threshold, passed = 0.0, 1.0, [0.0, 0.0]
     for r in steps:

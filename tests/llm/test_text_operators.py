@@ -315,6 +315,17 @@ def test_personal_data_in_other_forms_is_added(spark):
     assert sum(base != spans for i, (base, spans) in found.items() if i < 200) == 0
 
 
+def test_trees_learn_from_every_candidate(spark):
+    # Invented candidates: half of the 45,000 examples start with a plus sign, the others hold an @.
+    spans = spark.range(46_000).selectExpr("id as text_hash", "0 as start", "0 as kind", "if(id < 45000, 1D, null) as example")
+    late = F.col("example").isNotNull() & (F.xxhash64("text_hash", "start", "kind") > 0)
+    marks = {"plus": late, "at": F.col("example").isNotNull() & ~late}
+    spans = spans.select("*", *[marks.get(name, F.lit(0)).cast("double").alias(name) for name in personal_data.FEATURES])
+    trees, threshold = personal_data.fit_trees(spans)
+    passed = personal_data._scored(trees, spans).groupBy("plus", "at").agg(F.min(F.col("chance") >= threshold).alias("passed"))
+    assert {(r.plus, r.at): r.passed for r in passed.collect()} == {(1, 0): True, (0, 1): True, (0, 0): False}
+
+
 def test_quality_counts_and_bands(spark):
     noise = hashlib.sha256(b"").hexdigest()
     random = "\n".join(" ".join(hashlib.sha256(f"{i}{k}".encode()).digest().hex()[:5] for k in range(9)) for i in range(60))
