@@ -6,8 +6,9 @@ lines form components, and one line of each stays.
 
 Everything runs as DataFrame operations.  Members of a band are compared with its
 smallest and largest member first, and with each other only where that leaves them in
-different components.  Parity sketches of the shingle sets rule out nearly all pairs that
-are not similar inside the joins, so texts are fetched for few others than linked lines.
+different components: then with some leaders, which link most of a large group, and last
+all that are still apart.  Sketches of the shingle sets rule out most pairs that are not
+similar inside the joins, before texts are fetched.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from panelrank.session import materialize
 
 SHINGLE = 8
 MINIMA = 12
+#: Shingles hashed in one row.
+ABREAST = 4
+#: Members of a crowded band that the others are compared with before all that are still apart.
+LEADERS = 12
 #: 64-bit integers of the sketch that stands for a line's shingles; a power of two.
 WORDS = 16
 #: Which minima make up each band.  No two bands share more than one.
@@ -32,6 +37,24 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.withColumn("id", F.xxhash64("line"))
 
 
+def _shingles(lines: DataFrame) -> DataFrame:
+    """``id, last, h0, h1, ...``: the shingle hashes of each line, ``ABREAST`` in a row.
+
+    The last row of a line repeats its last shingle where fewer are left.  ``last`` is the
+    place of the last shingle, counted in bytes from 1.
+    """
+    rows = lines.select("id", F.encode("line", "UTF-16BE").alias("chars"))  # two bytes each, so that cutting is quick
+    rows = rows.withColumn("last", F.expr(f"greatest(octet_length(chars) - {2 * SHINGLE - 1}, 1)"))
+    rows = rows.select("id", "chars", "last", F.explode(F.expr(f"sequence(1, last, {2 * ABREAST})")).alias("at"))
+    hashes = [F.expr(f"xxhash64(substring(chars, least(at + {2 * k}, last), {2 * SHINGLE}))").alias(f"h{k}") for k in range(ABREAST)]
+    return rows.select("id", "last", *hashes)
+
+
+def _spread(count: int) -> list[int]:
+    """Points spread over the 64-bit integers."""
+    return [((k << 60) + (1 << 63)) % (1 << 64) - (1 << 63) for k in range(count)]
+
+
 def _bands(lines: DataFrame) -> DataFrame:
     """``id, bands``: the bands of each distinct line's signature.
 
@@ -39,30 +62,32 @@ def _bands(lines: DataFrame) -> DataFrame:
     order given by XOR.  All shingles count, so that lines of few distinct ones, such as
     a phrase written many times over, have a signature as well.
     """
-    wide = lines.select("id", F.encode("line", "UTF-16BE").alias("chars"))  # two bytes each, so that cutting is quick
-    starts = F.expr(f"sequence(1, greatest(octet_length(chars) - {2 * SHINGLE - 1}, 1), 2)")
-    shingles = wide.select("id", "chars", F.explode(starts).alias("at")).select(
-        "id", F.expr(f"xxhash64(substring(chars, at, {2 * SHINGLE}))").alias("h")
-    )
-    points = [((k << 60) + (1 << 63)) % (1 << 64) - (1 << 63) for k in range(MINIMA)]
-    minima = shingles.groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(p))).alias(f"m{k}") for k, p in enumerate(points)])
+    minima = [
+        F.min(F.least(*[F.col(f"h{n}").bitwiseXOR(F.lit(p)) for n in range(ABREAST)])).alias(f"m{k}") for k, p in enumerate(_spread(MINIMA))
+    ]
+    minima = _shingles(lines).groupBy("id").agg(*minima)
     return minima.select("id", F.array(*[F.xxhash64(F.lit(b), *[f"m{k}" for k in own]) for b, own in enumerate(BANDS)]).alias("bands"))
 
 
-def _shingle_set(line: Column) -> Column:
-    """The distinct shingle hashes of a line."""
+def _sketches(texts: DataFrame) -> DataFrame:
+    """``id, size, bits``: how many shingles each line has, repeated ones included, and ``WORDS``
+    integers in which each shingle sets one bit."""
 
-    def hashes(chars: Column) -> Column:
-        count = F.greatest((F.octet_length(chars) / 2).cast("int") - SHINGLE + 1, F.lit(1))
-        return F.array_distinct(F.transform(upto(count), lambda i: F.xxhash64(F.substring(chars, i * 2 + 1, F.lit(2 * SHINGLE)))))
+    def bits(word: int) -> Column:
+        own = [f"if(((h{n} >> 6) & {WORDS - 1}) = {word}, shiftleft(1L, CAST(h{n} & 63 AS INT)), 0L)" for n in range(ABREAST)]
+        return F.bit_or(F.expr(" | ".join(own))).alias(f"w{word}")
 
-    return let(F.encode(line, "UTF-16BE"), hashes)
+    made = _shingles(texts).groupBy("id").agg(F.max("last").alias("last"), *map(bits, range(WORDS)))
+    return made.select("id", F.expr("(last + 1) div 2").cast("int").alias("size"), F.array(*[f"w{k}" for k in range(WORDS)]).alias("bits"))
 
 
-def _sketches(texts: DataFrame) -> DataFrame:
-    """``id, size, bits``: how many shingles each line has, and ``WORDS`` integers in which each
-    shingle flips one bit."""
-    shingles = texts.select("id", F.explode(_shingle_set(F.col("line"))).alias("h"))
+def _fine_sketches(texts: DataFrame) -> DataFrame:
+    """Like ``_sketches``, but ``size`` leaves repeated shingles out, and each shingle flips its bit.
+
+    Bits seldom hide each other so, which rules out more pairs, but a line's repeated
+    shingles have to be found first.
+    """
+    shingles = texts.select("id", F.explode(F.array_distinct(_hashes(F.col("line")))).alias("h"))
     flips = shingles.selectExpr("id", f"(h >> 6) & {WORDS - 1} AS word", "shiftleft(1L, CAST(h & 63 AS INT)) AS bit")
     bits = [F.bit_xor(F.when(F.col("word") == k, F.col("bit")).otherwise(0)).alias(f"w{k}") for k in range(WORDS)]
     flipped = flips.groupBy("id").agg(F.count("*").cast("int").alias("size"), *bits)
@@ -70,22 +95,34 @@ def _sketches(texts: DataFrame) -> DataFrame:
 
 
 def _can_be_similar(threshold: float) -> Column:
-    """Whether the sizes and bits of two sets leave it open that they are similar.
+    """Whether the sizes and bits of two lines leave it open that they are similar.
 
-    Shingles of both sets flip the same bit in both, so a bit differs only through a shingle
-    that one set lacks, and the differing bits never outnumber the differing shingles.
+    Each bit that differs is due to a shingle that the other line lacks, so the differing
+    bits never outnumber the differing shingles.
     """
     differ = sum((F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(WORDS)), F.lit(0))
-    most = (1 - threshold) / (1 + threshold) * (F.col("size_a") + F.col("size_b"))
-    return (F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")) & (differ <= most + 1e-6)
+    return differ <= (1 - threshold) / (1 + threshold) * (F.col("size_a") + F.col("size_b")) + 1e-6
+
+
+def _hashes(line: Column) -> Column:
+    """The shingle hashes of a line as an array."""
+
+    def hashes(chars: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(chars) - (2 * SHINGLE - 1), F.lit(1)), F.lit(2))
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(chars, at, F.lit(2 * SHINGLE))))
+
+    return let(F.encode(line, "UTF-16BE"), hashes)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` (a, b, size_a, size_b) whose lines in ``texts`` (id, line) are similar enough."""
+    """The ``pairs`` (a, b) whose lines in ``texts`` (id, line) are similar enough."""
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")), side)
-    both = F.size(F.array_intersect(_shingle_set(F.col("line_a")), _shingle_set(F.col("line_b"))))
-    return pairs.where(both >= threshold * (F.col("size_a") + F.col("size_b") - both)).select("a", "b")
+
+    def enough(a: Column, b: Column) -> Column:
+        return F.size(F.array_intersect(a, b)) >= threshold * F.size(F.array_union(a, b))
+
+    return pairs.where(let(_hashes(F.col("line_a")), lambda a: let(_hashes(F.col("line_b")), lambda b: enough(a, b)))).select("a", "b")
 
 
 def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20) -> DataFrame:
@@ -96,28 +133,46 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20)
     lines = _lines(docs).where(F.length("line") >= least_chars)
     bands = materialize(_bands(lines), "line_bands").select("id", F.explode("bands").alias("band"))
     crowds = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(bands.join(crowds, "band"), "line_members")
-    texts = lines.select("id", "line").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    members = materialize(bands.join(crowds.hint("shuffle_hash"), "band"), "line_members")
+    texts = lines.select("id", "line").join(members.select("id").distinct().hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"])
     texts = materialize(texts, "line_texts")
     sketches = materialize(_sketches(texts), "line_sketches")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumnsRenamed({"id": name} | {c: f"{c}_{name}" for c in rows.columns if c not in ("id", "band")})
 
-    led = members.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b").distinct()
-    led = led.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").where(_can_be_similar(threshold))
-    links = materialize(_similar(led.select("a", "b", "size_a", "size_b"), texts, threshold), "line_links")
-    joined = connected_components(links)
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The similar ones of ``pairs`` (a, b), each looked at once."""
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+        pairs = pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").where(_can_be_similar(threshold))
+        return materialize(_similar(pairs.select("a", "b"), texts, threshold), "line_links")
+
+    def with_more(joined: DataFrame, links: DataFrame) -> DataFrame:
+        if links.isEmpty():
+            return joined
+        return connected_components(links.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+    def apart(rows: DataFrame, joined: DataFrame) -> DataFrame:
+        """``band, id, component`` of the ``rows`` in bands with more than one component."""
+        rows = rows.select("band", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
+        rows = materialize(rows.select("band", "id", F.coalesce("component", "id").alias("component")), "line_components")
+        split = rows.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        return rows.join(split.select("band"), "band", "left_semi")
+
+    joined = connected_components(linked(members.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b"))))
+
+    rows = materialize(apart(members.where("n > 3 and id <> first and id <> last"), joined), "line_members")
+    nearest = [F.min(F.col("id").bitwiseXOR(F.lit(p))).bitwiseXOR(F.lit(p)) for p in _spread(LEADERS)]
+    leaders = rows.groupBy("band").agg(F.array_distinct(F.array(*nearest)).alias("ids")).select("band", F.explode("ids").alias("id"))
+    leaders = materialize(rows.join(leaders, ["band", "id"], "left_semi"), "line_leaders")
+    joined = with_more(joined, linked(side(rows, "a").join(side(leaders, "b"), "band").where("component_a <> component_b")))
 
-    apart = members.where("n > 3").select("band", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
-    apart = apart.select("band", "id", F.coalesce("component", "id").alias("component"))
-    split = apart.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = apart.join(split.select("band"), "band", "left_semi").join(sketches, "id")
-    rest = side(apart, "a").join(side(apart, "b"), "band").where("a < b and component_a <> component_b").where(_can_be_similar(threshold))
-    more = materialize(_similar(rest.select("a", "b", "size_a", "size_b").distinct(), texts, threshold), "line_links")
-    if not more.isEmpty():
-        joined = connected_components(more.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-    return joined.withColumnRenamed("node", "id")
+    rows = apart(rows.join(leaders, ["band", "id"], "left_anti"), joined)
+    fine = texts.join(rows.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
+    rows = rows.join(materialize(_fine_sketches(fine), "line_sketches"), "id")
+    rest = side(rows, "a").join(side(rows, "b"), "band").where("a < b and component_a <> component_b").where(_can_be_similar(threshold))
+    rest = materialize(_similar(rest.select("a", "b").distinct(), texts, threshold), "line_links")
+    return with_more(joined, rest).withColumnRenamed("node", "id")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20) -> DataFrame:
@@ -135,10 +190,10 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_chars:
     """
     groups = line_groups(docs, threshold, least_chars)
     judged = (F.length("line") >= least_chars) | F.col("line").rlike(r"[\p{L}\p{N}]")
-    places = _lines(docs).where(judged).select("doc_id", "text_hash", "place", "id").join(groups, "id", "left")
+    places = _lines(docs).where(judged).select("doc_id", "text_hash", "place", "id").join(groups.hint("shuffle_hash"), "id", "left")
     places = places.select(F.struct("doc_id", "text_hash", "place").alias("at"), F.coalesce("component", "id").alias("group"))
     firsts = places.groupBy("group").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    removed = places.join(firsts, "group").where("at <> first").groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.place").alias("gone"))
+    removed = places.join(firsts.hint("shuffle_hash"), "group").where("at <> first").groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.place").alias("gone"))
     removed = removed.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "gone")
 
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
