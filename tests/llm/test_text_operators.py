@@ -141,6 +141,19 @@ def test_line_groups_match_all_pairs(spark):
     assert sorted(map(sorted, grouped.values())) == sorted(sorted(m) for m in members if len(m) > 1)
 
 
+def test_large_groups_of_similar_lines_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, compared = np.random.default_rng(3), []
+    base, lines = [str(w) for w in rng.integers(100, 999, 120)], []
+    for _ in range(900):  # each has 3 of 40 changes; lines with one in common are similar
+        changed = set(rng.choice(40, 3, replace=False))
+        lines.append(" ".join("new" if at in {3 * c for c in changed} else w for at, w in enumerate(base)))
+    similar = fuzzy_lines._similar
+    monkeypatch.setattr(fuzzy_lines, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    found = fuzzy_lines.line_groups(documents(spark, list(enumerate(lines)))).collect()
+    assert len(found) == len(set(lines)) and len({r.component for r in found}) == 1
+    assert sum(compared) < 20 * len(lines), compared
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng, rows = np.random.default_rng(3), list(ODD)
     for k, text in enumerate(PROSE[2:]):
