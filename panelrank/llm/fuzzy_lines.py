@@ -56,7 +56,7 @@ def _spread(count: int) -> list[int]:
 
 
 def _bands(lines: DataFrame) -> DataFrame:
-    """``id, bands``: the bands of each distinct line's signature.
+    """``id, band``: the bands of each distinct line's signature.
 
     A minimum is the shingle hash closest to one of ``MINIMA`` spread points, in the
     order given by XOR.  All shingles count, so that lines of few distinct ones, such as
@@ -66,7 +66,7 @@ def _bands(lines: DataFrame) -> DataFrame:
         F.min(F.least(*[F.col(f"h{n}").bitwiseXOR(F.lit(p)) for n in range(ABREAST)])).alias(f"m{k}") for k, p in enumerate(_spread(MINIMA))
     ]
     minima = _shingles(lines).groupBy("id").agg(*minima)
-    return minima.select("id", F.array(*[F.xxhash64(F.lit(b), *[f"m{k}" for k in own]) for b, own in enumerate(BANDS)]).alias("bands"))
+    return minima.select("id", F.explode(F.array(*[F.xxhash64(F.lit(b), *[f"m{k}" for k in own]) for b, own in enumerate(BANDS)])).alias("band"))
 
 
 def _sketches(texts: DataFrame) -> DataFrame:
@@ -119,10 +119,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")), side)
 
-    def enough(a: Column, b: Column) -> Column:
-        return F.size(F.array_intersect(a, b)) >= threshold * F.size(F.array_union(a, b))
-
-    return pairs.where(let(_hashes(F.col("line_a")), lambda a: let(_hashes(F.col("line_b")), lambda b: enough(a, b)))).select("a", "b")
+    pairs = pairs.select("a", "b", _hashes(F.col("line_a")).alias("hashes_a"), _hashes(F.col("line_b")).alias("hashes_b"))
+    common = F.size(F.array_intersect("hashes_a", "hashes_b"))
+    most = F.size("hashes_a") + F.size("hashes_b") - common  # the union has no more; it is made only where this leaves it open
+    enough = (common >= threshold * most) | (common >= threshold * F.size(F.array_union("hashes_a", "hashes_b")))
+    # Written before they are filtered, so that the shingles of a pair are hashed only once.
+    return materialize(pairs.select("a", "b", enough.alias("similar")), "line_links").where("similar").select("a", "b")
 
 
 def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20) -> DataFrame:
@@ -131,21 +133,21 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20)
     ``id`` is ``xxhash64`` of the line.  Lines under ``least_chars`` characters are left out.
     """
     lines = _lines(docs).where(F.length("line") >= least_chars)
-    bands = materialize(_bands(lines), "line_bands").select("id", F.explode("bands").alias("band"))
+    bands = _bands(lines).repartition("band")  # one shuffle serves the grouping and the join
     crowds = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("n > 1")
     members = materialize(bands.join(crowds.hint("shuffle_hash"), "band"), "line_members")
     texts = lines.select("id", "line").join(members.select("id").distinct().hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"])
     texts = materialize(texts, "line_texts")
-    sketches = materialize(_sketches(texts), "line_sketches")
+    quick = materialize(_sketches(texts), "line_sketches")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumnsRenamed({"id": name} | {c: f"{c}_{name}" for c in rows.columns if c not in ("id", "band")})
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         """The similar ones of ``pairs`` (a, b), each looked at once."""
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
         pairs = pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").where(_can_be_similar(threshold))
-        return materialize(_similar(pairs.select("a", "b"), texts, threshold), "line_links")
+        return _similar(pairs.select("a", "b"), texts, threshold)
 
     def with_more(joined: DataFrame, links: DataFrame) -> DataFrame:
         if links.isEmpty():
@@ -159,20 +161,19 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20)
         split = rows.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
         return rows.join(split.select("band"), "band", "left_semi")
 
-    joined = connected_components(linked(members.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b"))))
+    joined = connected_components(linked(members.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")), quick))
 
     rows = materialize(apart(members.where("n > 3 and id <> first and id <> last"), joined), "line_members")
+    fine = texts.join(rows.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
+    fine = materialize(_fine_sketches(fine), "line_sketches")
     nearest = [F.min(F.col("id").bitwiseXOR(F.lit(p))).bitwiseXOR(F.lit(p)) for p in _spread(LEADERS)]
     leaders = rows.groupBy("band").agg(F.array_distinct(F.array(*nearest)).alias("ids")).select("band", F.explode("ids").alias("id"))
     leaders = materialize(rows.join(leaders, ["band", "id"], "left_semi"), "line_leaders")
-    joined = with_more(joined, linked(side(rows, "a").join(side(leaders, "b"), "band").where("component_a <> component_b")))
+    joined = with_more(joined, linked(side(rows, "a").join(side(leaders, "b"), "band").where("component_a <> component_b"), fine))
 
-    rows = apart(rows.join(leaders, ["band", "id"], "left_anti"), joined)
-    fine = texts.join(rows.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
-    rows = rows.join(materialize(_fine_sketches(fine), "line_sketches"), "id")
+    rows = apart(rows.join(leaders, ["band", "id"], "left_anti"), joined).join(fine, "id")
     rest = side(rows, "a").join(side(rows, "b"), "band").where("a < b and component_a <> component_b").where(_can_be_similar(threshold))
-    rest = materialize(_similar(rest.select("a", "b").distinct(), texts, threshold), "line_links")
-    return with_more(joined, rest).withColumnRenamed("node", "id")
+    return with_more(joined, _similar(rest.select("a", "b").distinct(), texts, threshold)).withColumnRenamed("node", "id")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_chars: int = 20) -> DataFrame:

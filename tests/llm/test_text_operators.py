@@ -141,6 +141,16 @@ def test_line_groups_match_all_pairs(spark):
     assert sorted(map(sorted, grouped.values())) == sorted(sorted(m) for m in members if len(m) > 1)
 
 
+def test_long_lines_that_are_not_similar_are_seldom_compared(spark, monkeypatch):
+    rng, compared = np.random.default_rng(3), []
+    base = [str(w) for w in rng.integers(100_000, 999_999, 112)]  # three quarters of each line
+    lines = [" ".join([*base, *map(str, rng.integers(100_000, 999_999, 38))]) for _ in range(40)]
+    similar = fuzzy_lines._similar
+    monkeypatch.setattr(fuzzy_lines, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    assert fuzzy_lines.line_groups(documents(spark, list(enumerate(lines)))).count() == 0
+    assert sum(compared[1:]) == 0, compared
+
+
 def test_large_groups_of_similar_lines_are_not_compared_pair_by_pair(spark, monkeypatch):
     rng, compared = np.random.default_rng(3), []
     base, lines = [str(w) for w in rng.integers(100, 999, 120)], []
